@@ -39,7 +39,7 @@ LEGACY_RELATIVE_ERROR = 0.2
 REASONS = ["non_record", "blank_terminal", "bad_customer", "null_amount", "outside_bounds"]
 
 
-def _typed_columns():
+def typed_clean_columns():
     """Typed clean fields from the nine raw string fields, plus the blank-terminal flag."""
     blank = F.col("terminal_id").isNull() | (F.col("terminal_id") == "")
     return [
@@ -60,7 +60,7 @@ def type_clean_fields(raw: DataFrame) -> DataFrame:
     Adds ``blank_terminal`` (terminal field empty or NULL) and keeps
     source_file and line_no.  Does not filter.
     """
-    return raw.select("source_file", "line_no", *_typed_columns())
+    return raw.select("source_file", "line_no", *typed_clean_columns())
 
 
 def trim_bounds(
@@ -105,7 +105,7 @@ def classify_lines(
     split = lines.select(
         "source_file", "line_no", "value", is_record("value").alias("is_record"), *split_fields("value")
     )
-    typed = split.select("source_file", "line_no", "value", "is_record", *_typed_columns())
+    typed = split.select("source_file", "line_no", "value", "is_record", *typed_clean_columns())
     bounds = trim_bounds(typed.where(F.col("is_record")), relative_error)
     joined = _join_bounds(typed, bounds, broadcast_bounds)
     amount = F.col("tx_amount")
