@@ -8,6 +8,8 @@ setting, and stay inside whole-stage code generation (no Python UDFs).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +71,15 @@ def strict_datetime(c: Column | str) -> Column:
             part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
         ),
     )
+
+
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.make_timestamp_ntz(
+        F.lit(value.year),
+        F.lit(value.month),
+        F.lit(value.day),
+        F.lit(value.hour),
+        F.lit(value.minute),
+        F.lit(value.second + value.microsecond / 1e6).cast("decimal(8,6)"),
+    )

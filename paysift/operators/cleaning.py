@@ -92,21 +92,34 @@ def _join_bounds(rows: DataFrame, bounds: DataFrame, broadcast_bounds: bool) ->
     return rows.join(side, "source_file", "left")
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its record flag and typed fields (NULL on non-records)."""
+    split = lines.select(
+        "source_file", "line_no", "value", is_record("value").alias("is_record"), *split_fields("value")
+    )
+    return split.select("source_file", "line_no", "value", "is_record", *typed_clean_columns())
+
+
+def line_bounds(lines: DataFrame, relative_error: float = 0.0) -> DataFrame:
+    """Trim bounds of every file with record lines: source_file, n, lower, upper."""
+    return trim_bounds(typed_lines(lines).where(F.col("is_record")), relative_error)
+
+
 def classify_lines(
     lines: DataFrame,
     relative_error: float = 0.0,
     broadcast_bounds: bool = True,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Every delivered line with its typed fields, its file's bounds and ``reason``.
 
     ``reason`` is NULL for a line that becomes a clean row, else the first
     rule that removes it (see module doc).  Input: source_file, line_no, value.
+    ``bounds`` may be given when already computed (see :func:`line_bounds`).
     """
-    split = lines.select(
-        "source_file", "line_no", "value", is_record("value").alias("is_record"), *split_fields("value")
-    )
-    typed = split.select("source_file", "line_no", "value", "is_record", *typed_clean_columns())
-    bounds = trim_bounds(typed.where(F.col("is_record")), relative_error)
+    typed = typed_lines(lines)
+    if bounds is None:
+        bounds = trim_bounds(typed.where(F.col("is_record")), relative_error)
     joined = _join_bounds(typed, bounds, broadcast_bounds)
     amount = F.col("tx_amount")
     reason = (
@@ -119,14 +132,23 @@ def classify_lines(
     return joined.withColumn("reason", reason)
 
 
-def clean_rows_with_lines(lines: DataFrame, relative_error: float = 0.0, broadcast_bounds: bool = True) -> DataFrame:
+def clean_rows_with_lines(
+    lines: DataFrame,
+    relative_error: float = 0.0,
+    broadcast_bounds: bool = True,
+    bounds: DataFrame | None = None,
+) -> DataFrame:
     """Clean rows keeping ``line_no`` (for ordering and deduplication)."""
-    return classify_lines(lines, relative_error, broadcast_bounds).where(F.col("reason").isNull()).select(
-        *CLEAN_COLUMNS, "line_no"
-    )
+    classified = classify_lines(lines, relative_error, broadcast_bounds, bounds)
+    return classified.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "line_no")
 
 
-def clean_transactions(lines: DataFrame, relative_error: float = 0.0, broadcast_bounds: bool = True) -> DataFrame:
+def clean_transactions(
+    lines: DataFrame,
+    relative_error: float = 0.0,
+    broadcast_bounds: bool = True,
+    bounds: DataFrame | None = None,
+) -> DataFrame:
     """Clean rows of every file, each file trimmed by its own bounds.
 
     Columns: tx_datetime, customer_id, terminal_id, tx_amount,
@@ -134,7 +156,7 @@ def clean_transactions(lines: DataFrame, relative_error: float = 0.0, broadcast_
     negative customers, NULL datetimes and repeated rows stay.  A file
     without non-null amounts gives no rows.
     """
-    return clean_rows_with_lines(lines, relative_error, broadcast_bounds).select(*CLEAN_COLUMNS)
+    return clean_rows_with_lines(lines, relative_error, broadcast_bounds, bounds).select(*CLEAN_COLUMNS)
 
 
 def clean_transactions_legacy_trim(lines: DataFrame, broadcast_bounds: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import lenient_double, lenient_int, strict_datetime
+from paysift.functions.parsing import lenient_double, lenient_int, ntz_literal, strict_datetime
 from paysift.operators.common import floor_days, integer_floor_div, percent_half_up, with_overall
 from paysift.operators.raw import is_record, split_fields
 from paysift.schema import RAW_FIELDS
@@ -177,15 +177,9 @@ def fraud_label_conflicts(analysis: DataFrame) -> DataFrame:
     )
 
 
-def _ntz_literal(value: datetime.datetime) -> Column:
-    return F.make_timestamp_ntz(
-        F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour), F.lit(value.minute), F.lit(value.second)
-    )
-
-
 def add_seconds(origin: datetime.datetime, seconds: Column) -> Column:
     """origin + seconds as a zone-less timestamp; NULL beyond about 3,000 years."""
-    return F.when(F.abs(seconds) < F.lit(10**11), F.timestamp_add("SECOND", seconds, _ntz_literal(origin)))
+    return F.when(F.abs(seconds) < F.lit(10**11), F.timestamp_add("SECOND", seconds, ntz_literal(origin)))
 
 
 def datetime_offset_consistency(raw: DataFrame, origin: datetime.datetime = DEFAULT_ORIGIN) -> DataFrame:
