@@ -171,3 +171,54 @@ def zero_amount_rows(analysis: DataFrame) -> DataFrame:
 def small_amount_rows(analysis: DataFrame, limit: float = 1.0) -> DataFrame:
     """Analysis rows whose amount is below ``limit``, zeros and negatives included."""
     return analysis.where(F.col("tx_amount") < limit)
+
+
+def profile_raw_file(raw: DataFrame, high_threshold: float = 100.0) -> DataFrame:
+    """The exploratory profile of raw rows in one pass, as (section, metric, value) rows.
+
+    Sections: shape, per-column statistics of the typed fields, id
+    uniqueness (sketch estimate), missing-value markers, day-count checks,
+    label relations and the scenario distribution.  Every figure comes from a
+    single aggregation over the rows, so the profile costs one scan however
+    many figures it reports.
+    """
+    from paysift.operators.quality import floor_days, label_conflict
+    from paysift.operators.raw import analysis_view
+
+    # Blank terminals are -1 in the analysis view.
+    a = analysis_view(raw)
+    metrics: list[tuple[str, str, object]] = [("shape", "rows", F.count(F.lit(1)))]
+    metrics.append(("shape", "columns", F.lit(len(RAW_FIELDS))))
+    for c in ANALYSIS_NUMERIC_FIELDS:
+        v = F.col(c).cast("double")
+        metrics += [
+            ("statistics", f"{c}.count", F.count(v)),
+            ("statistics", f"{c}.mean", F.avg(v)),
+            ("statistics", f"{c}.stddev", F.stddev_samp(v)),
+            ("statistics", f"{c}.min", F.min(v)),
+            ("statistics", f"{c}.max", F.max(v)),
+        ]
+    metrics.append(("keys", "approx_distinct_ids", F.approx_count_distinct("tranaction_id", 0.01)))
+    metrics.append(("markers", "unknown_customers", F.count_if(F.col("customer_id") < 0)))
+    metrics.append(("markers", "blank_terminals", F.count_if(F.col("terminal_id") == -1)))
+    metrics.append(("markers", "null_amounts", F.count_if(F.col("tx_amount").isNull())))
+    metrics.append(("markers", "zero_amounts", F.count_if(F.col("tx_amount") == 0)))
+    metrics.append(("markers", "small_amounts", F.count_if(F.col("tx_amount") < 1)))
+    metrics.append(("markers", "high_amounts", F.count_if(F.col("tx_amount") > F.lit(float(high_threshold)))))
+    days = floor_days(F.col("tx_time_seconds"))
+    metrics.append(("days", "consistent", F.count_if(F.col("tx_time_days") == days)))
+    metrics.append(("days", "mismatched", F.count_if(F.col("tx_time_days") != days)))
+    metrics.append(("days", "unknown", F.count_if(F.col("tx_time_days").isNull() | days.isNull())))
+    metrics.append(("labels", "fraud_rows", F.count_if(F.col("tx_fraud") == 1)))
+    metrics.append(("labels", "label_conflicts", F.count_if(label_conflict(F.col("tx_fraud"), F.col("tx_fraud_scenario")))))
+    for s in range(4):
+        metrics.append(("labels", f"scenario_{s}", F.count_if(F.col("tx_fraud_scenario") == s)))
+        metrics.append(
+            ("labels", f"unknown_customer_scenario_{s}", F.count_if((F.col("customer_id") < 0) & (F.col("tx_fraud_scenario") == s)))
+        )
+    aggregated = a.agg(*[expr.cast("double").alias(f"m{i}") for i, (_, _, expr) in enumerate(metrics)])
+    entries = [
+        F.struct(F.lit(section).alias("section"), F.lit(name).alias("metric"), F.col(f"m{i}").alias("value"))
+        for i, (section, name, _) in enumerate(metrics)
+    ]
+    return aggregated.select(F.inline(F.array(*entries)))

@@ -165,3 +165,8 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_rows(_raw(spark, tables_dir))
+
+
+def profile_raw_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole exploratory profile of the raw rows in one aggregation."""
+    return profiling.profile_raw_file(_raw(spark, tables_dir))
