@@ -74,7 +74,7 @@ def list_storage(spark: SparkSession, root: str, relative_to: str | None = None)
         for status in fs.listStatus(pending.pop()):
             qualified = status.getPath().toString()
             rel = qualified[len(base):] if qualified.startswith(base) else qualified
-            stamp = datetime.datetime.utcfromtimestamp(status.getModificationTime() / 1000.0)
+            stamp = datetime.datetime.fromtimestamp(status.getModificationTime() / 1000.0, datetime.timezone.utc).replace(tzinfo=None)
             rows.append((rel, status.getPath().getName(), 0 if status.isDirectory() else status.getLen(), stamp, status.isDirectory()))
             if status.isDirectory():
                 pending.append(status.getPath())

@@ -1,7 +1,9 @@
 """Delivered text files as a line table: source_file, line_no, value.
 
 Lines are split on ``\\n`` only, so a carriage return at the end of a CRLF
-export stays in the value, as do byte-order marks and long lines.  Line
+export stays in the value, as do long lines.  Hadoop's line reader drops a
+UTF-8 byte-order mark at the very start of a file; in the delivered feeds it
+only precedes comma-free header lines, which are not records.  Line
 numbers are exact without reading a file in one task: each scan split knows
 its byte offset in the file; lines are counted per split, the counts are
 cumulated per file over the (small) table of splits, and each line's number
