@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed from both ends before typing: every code point up to and
@@ -19,7 +19,6 @@ _TRIMMED = "".join(chr(code) for code in range(0x21))
 
 # An optional sign, digits and an optional fraction that is truncated.
 _INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The one accepted datetime layout, yyyy-MM-dd HH:mm:ss.
@@ -35,23 +34,40 @@ def trim_controls(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(_TRIMMED))
 
 
+def int_from_trimmed(text: Column, type_name: str = "int") -> Column:
+    """Integer from an already trimmed field (see :func:`lenient_int`)."""
+    return F.when(text.rlike(_INTEGER_TEXT), F.substring_index(text, ".", 1).try_cast(type_name))
+
+
+def double_from_trimmed(text: Column) -> Column:
+    """Amount from an already trimmed field (see :func:`lenient_double`)."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
+def datetime_from_trimmed(text: Column) -> Column:
+    """Timestamp from an already trimmed field (see :func:`strict_datetime`)."""
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    return F.when(
+        text.rlike(_DATETIME_TEXT),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
+    )
+
+
 def lenient_int(c: Column | str, type_name: str = "int") -> Column:
     """Read an integer field; a fraction is truncated, anything else is NULL.
 
     ``type_name`` is a Spark SQL integral type (``smallint``, ``int``,
     ``bigint``); values outside it become NULL.
     """
-    text = trim_controls(c)
-    return F.when(
-        text.rlike(_INTEGER_TEXT),
-        F.regexp_extract(text, _INTEGER_PART, 1).try_cast(type_name),
-    )
+    return int_from_trimmed(trim_controls(c), type_name)
 
 
 def lenient_double(c: Column | str) -> Column:
     """Read a decimal amount; NaN, infinities, exponents and text are NULL."""
-    text = trim_controls(c)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    return double_from_trimmed(trim_controls(c))
 
 
 def strict_datetime(c: Column | str) -> Column:
@@ -60,17 +76,29 @@ def strict_datetime(c: Column | str) -> Column:
     Hours run 0 to 23, so a midnight written as ``24:00:00`` of the day
     before is NULL, as are impossible dates such as February 30.
     """
-    text = trim_controls(c)
+    return datetime_from_trimmed(trim_controls(c))
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
 
-    return F.when(
-        text.rlike(_DATETIME_TEXT),
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-        ),
-    )
+def typed_fields(df: DataFrame, keep: list[str], spec: dict[str, tuple[str, str]]) -> DataFrame:
+    """Select ``keep`` plus typed fields, trimming each source field once.
+
+    ``spec`` maps an output name to (source field, kind), where kind is an
+    integral type name, ``double`` or ``datetime``.  The trimmed strings are
+    computed in their own projection, so each field is trimmed once per row
+    however many expressions read it.
+    """
+    sources = sorted({source for source, _ in spec.values()})
+    trimmed = df.select(*keep, *[trim_controls(F.col(s)).alias(f"_t_{s}") for s in sources])
+    out = []
+    for name, (source, kind) in spec.items():
+        text = F.col(f"_t_{source}")
+        if kind == "double":
+            out.append(double_from_trimmed(text).alias(name))
+        elif kind == "datetime":
+            out.append(datetime_from_trimmed(text).alias(name))
+        else:
+            out.append(int_from_trimmed(text, kind).alias(name))
+    return trimmed.select(*keep, *out)
 
 
 def ntz_literal(value: datetime.datetime) -> Column:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import lenient_double, lenient_int, strict_datetime
+from paysift.functions.parsing import typed_fields
 from paysift.operators.quantiles import group_quantiles
 from paysift.operators.raw import is_record, split_fields
 from paysift.schema import CLEAN_COLUMNS, UNKNOWN_CUSTOMER
@@ -39,19 +39,27 @@ LEGACY_RELATIVE_ERROR = 0.2
 REASONS = ["non_record", "blank_terminal", "bad_customer", "null_amount", "outside_bounds"]
 
 
-def typed_clean_columns():
-    """Typed clean fields from the nine raw string fields, plus the blank-terminal flag."""
-    blank = F.col("terminal_id").isNull() | (F.col("terminal_id") == "")
-    return [
-        blank.alias("blank_terminal"),
-        strict_datetime("tx_datetime").alias("tx_datetime"),
-        lenient_int("customer_id", "int").alias("customer_id"),
-        lenient_int("terminal_id", "int").alias("terminal_id"),
-        lenient_double("tx_amount").alias("tx_amount"),
-        lenient_int("tx_time_seconds", "int").alias("tx_time_seconds"),
-        lenient_int("tx_fraud_scenario", "smallint").alias("tx_fraud_scenario"),
-        lenient_int("tranaction_id", "int").alias("transaction_id"),
-    ]
+# Typed fields of the clean table: output name -> (raw field, type).
+CLEAN_TYPES = {
+    "tx_datetime": ("tx_datetime", "datetime"),
+    "customer_id": ("customer_id", "int"),
+    "terminal_id": ("terminal_id", "int"),
+    "tx_amount": ("tx_amount", "double"),
+    "tx_time_seconds": ("tx_time_seconds", "int"),
+    "tx_fraud_scenario": ("tx_fraud_scenario", "smallint"),
+    "transaction_id": ("tranaction_id", "int"),
+}
+
+
+def type_for_cleaning(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the blank-terminal flag and the typed clean fields.
+
+    The flag is taken from the raw terminal field before typing: an empty or
+    NULL terminal is blank, while unreadable text survives as NULL.
+    """
+    blank = (F.col("terminal_id").isNull() | (F.col("terminal_id") == "")).alias("blank_terminal")
+    flagged = df.select(*keep, blank, *sorted({source for source, _ in CLEAN_TYPES.values()}))
+    return typed_fields(flagged, keep + ["blank_terminal"], CLEAN_TYPES)
 
 
 def type_clean_fields(raw: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def type_clean_fields(raw: DataFrame) -> DataFrame:
     Adds ``blank_terminal`` (terminal field empty or NULL) and keeps
     source_file and line_no.  Does not filter.
     """
-    return raw.select("source_file", "line_no", *typed_clean_columns())
+    return type_for_cleaning(raw, ["source_file", "line_no"])
 
 
 def trim_bounds(
@@ -97,7 +105,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     split = lines.select(
         "source_file", "line_no", "value", is_record("value").alias("is_record"), *split_fields("value")
     )
-    return split.select("source_file", "line_no", "value", "is_record", *typed_clean_columns())
+    return type_for_cleaning(split, ["source_file", "line_no", "value", "is_record"])
 
 
 def line_bounds(lines: DataFrame, relative_error: float = 0.0) -> DataFrame:

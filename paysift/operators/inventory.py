@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.operators.cleaning import typed_clean_columns
+from paysift.operators.cleaning import type_for_cleaning
 from paysift.operators.raw import is_record, split_fields
 
 FINISHING_STATUSES = ["ok", "empty"]
@@ -37,7 +37,7 @@ def data_files(listing: DataFrame) -> DataFrame:
 def line_profile(lines: DataFrame) -> DataFrame:
     """Per file: lines, raw rows and usable amounts (non-null after dropping blank terminals)."""
     split = lines.select("source_file", is_record("value").alias("rec"), *split_fields("value"))
-    typed = split.select("source_file", "rec", *typed_clean_columns())
+    typed = type_for_cleaning(split, ["source_file", "rec"])
     usable = F.col("rec") & ~F.col("blank_terminal") & F.col("tx_amount").isNotNull()
     return typed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),

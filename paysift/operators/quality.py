@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import lenient_double, lenient_int, ntz_literal, strict_datetime
+from paysift.functions.parsing import lenient_double, lenient_int, ntz_literal, strict_datetime, typed_fields
 from paysift.operators.common import floor_days, integer_floor_div, percent_half_up, with_overall
 from paysift.operators.raw import is_record, split_fields
 from paysift.schema import RAW_FIELDS
@@ -288,20 +288,23 @@ def corpus_quality_report(lines: DataFrame, high_threshold: float = 100.0) -> Da
     without expanding rows: partial counts per (file, id) then per file.
     """
     value = F.col("value")
-    rec = is_record(value)
-    split = lines.select("source_file", rec.alias("rec"), *split_fields(value))
-    term = F.col("terminal_id")
-    cust = lenient_int("customer_id", "bigint")
-    amount = lenient_double("tx_amount")
-    secs = lenient_int("tx_time_seconds", "bigint")
-    days = lenient_int("tx_time_days", "bigint")
-    fraud = lenient_int("tx_fraud", "bigint")
-    scenario = lenient_int("tx_fraud_scenario", "bigint")
-    dt = strict_datetime("tx_datetime")
+    split = lines.select("source_file", is_record(value).alias("rec"), *split_fields(value))
+    spec = {
+        "cust": ("customer_id", "bigint"),
+        "amount": ("tx_amount", "double"),
+        "secs": ("tx_time_seconds", "bigint"),
+        "days": ("tx_time_days", "bigint"),
+        "fraud": ("tx_fraud", "bigint"),
+        "scenario": ("tx_fraud_scenario", "bigint"),
+        "dt": ("tx_datetime", "datetime"),
+    }
+    typed = typed_fields(split, ["source_file", "rec", "tranaction_id", "terminal_id"], spec)
+    cust, amount, secs, days = F.col("cust"), F.col("amount"), F.col("secs"), F.col("days")
+    fraud, scenario, dt, term = F.col("fraud"), F.col("scenario"), F.col("dt"), F.col("terminal_id")
     start = window_start(F.col("source_file"))
     position, _ = late_position(dt, start)
     r = F.col("rec")
-    return split.groupBy("source_file").agg(
+    return typed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(r).alias("raw_rows"),
         # Record lines always have field 0, so the id is never NULL here.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import lenient_double, lenient_int
+from paysift.functions.parsing import typed_fields
 from paysift.schema import ANALYSIS_INT_FIELDS, RAW_FIELDS
 
 
@@ -51,8 +51,10 @@ def analysis_view(raw: DataFrame) -> DataFrame:
     Blank terminals become -1 first; integers are 64-bit, the amount a double,
     and the datetime stays text.  Both labels and the day count are kept.
     """
-    filled = fill_blank_terminal(raw)
-    typed = {name: lenient_int(F.col(name), "bigint").alias(name) for name in ANALYSIS_INT_FIELDS}
-    typed["tx_amount"] = lenient_double(F.col("tx_amount")).alias("tx_amount")
-    typed["tx_datetime"] = F.col("tx_datetime")
-    return filled.select("source_file", "line_no", *[typed[name] for name in RAW_FIELDS])
+    filled = fill_blank_terminal(raw).withColumnRenamed("tx_datetime", "_tx_datetime")
+    spec = {name: (name, "bigint") for name in ANALYSIS_INT_FIELDS}
+    spec["tx_amount"] = ("tx_amount", "double")
+    typed = typed_fields(filled, ["source_file", "line_no", "_tx_datetime"], spec)
+    return typed.select(
+        "source_file", "line_no", *[F.col("_tx_datetime").alias(n) if n == "tx_datetime" else F.col(n) for n in RAW_FIELDS]
+    )

@@ -28,9 +28,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_if_coarse(df: DataFrame) -> DataFrame:
+    """Hash-spread rows over the cluster when the scan yields fewer tasks than cores.
+
+    Typing lines is CPU-bound.  A line table written as a few large row
+    groups scans in a few tasks, leaving most cores idle; then the rows are
+    spread by (source_file, line_no), which is deterministic on retry and
+    splits a hot file evenly.  A corpus with at least one scan task per core
+    is returned unchanged, so large inputs never pay for this shuffle.  When
+    several passes read the same spread table, Spark reuses the one shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores, "source_file", "line_no")
+
+
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of delivered files: source_file, line_no, value."""
-    return read_table(spark, tables_dir, "tx_lines").select("source_file", "line_no", "value")
+    lines = read_table(spark, tables_dir, "tx_lines").select("source_file", "line_no", "value")
+    return spread_if_coarse(lines)
 
 
 def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

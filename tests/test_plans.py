@@ -2,7 +2,10 @@
 
 import os
 
+from paysift.operators import cleaning as ops
+from paysift.operators import raw
 from paysift.plans import cleaning, profiling
+from paysift.sources.tables import spread_if_coarse, table_path
 
 
 def plan_text(df) -> str:
@@ -17,10 +20,19 @@ def test_cleaning_plan_is_jvm_only_with_broadcast_bounds(spark, data_root):
 
 
 def test_bounds_scan_reads_only_needed_columns(spark, data_root):
-    plan = plan_text(cleaning.amount_trim_bounds(spark, os.path.join(data_root, "sf0.001")))
+    lines = spark.read.parquet(table_path(os.path.join(data_root, "sf0.001"), "tx_lines"))
+    plan = plan_text(ops.amount_trim_bounds(raw.parse_raw_lines(lines)))
     assert "ReadSchema: struct<source_file:string,value:string>" in plan
 
 
+def test_spread_only_for_coarse_scans(spark, data_root):
+    lines = spark.read.parquet(table_path(os.path.join(data_root, "sf0.001"), "tx_lines"))
+    assert lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert spread_if_coarse(lines).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    wide = lines.repartition(spark.sparkContext.defaultParallelism)
+    assert spread_if_coarse(wide) is wide
+
+
 def test_per_file_and_overall_share_one_scan(spark, data_root):
     df = profiling.blank_terminal_rate(spark, os.path.join(data_root, "sf0.001"))
     df.collect()
