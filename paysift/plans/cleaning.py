@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import cleaning, raw
 from paysift.operators.quantiles import long_quantiles
-from paysift.sources.tables import read_lines
+from paysift.sources.tables import read_lines, read_listing
+
+# Bounds (one row per file) are broadcast up to this many delivered files.
+MAX_BROADCAST_FILES = 200_000
+
+
+def bounds_fit_broadcast(spark: SparkSession, tables_dir: str) -> bool:
+    """True when the per-file bounds table is small enough to broadcast.
+
+    It has at most one row per delivered file, so the storage listing (a
+    metadata table) bounds its size without reading any lines.
+    """
+    return read_listing(spark, tables_dir).where("NOT is_dir").count() <= MAX_BROADCAST_FILES
 
 # Probabilities and rank error of the one-pass amount quantile report.
 APPROX_PROBABILITIES = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -42,19 +54,19 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of all files, each trimmed by its exact bounds."""
-    return cleaning.clean_transactions(read_lines(spark, tables_dir))
+    return cleaning.clean_transactions(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
 
 
 def clean_transactions_legacy_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows with bounds asked at relative error 0.2."""
-    return cleaning.clean_transactions_legacy_trim(read_lines(spark, tables_dir))
+    return cleaning.clean_transactions_legacy_trim(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file counts of lines removed by each cleaning rule."""
-    return cleaning.cleaning_audit(read_lines(spark, tables_dir))
+    return cleaning.cleaning_audit(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected line with the first rule that rejected it."""
-    return cleaning.quarantine_rejected_lines(read_lines(spark, tables_dir))
+    return cleaning.quarantine_rejected_lines(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))

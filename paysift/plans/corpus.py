@@ -23,16 +23,13 @@ from pyspark.sql import types as T
 from paysift.functions.parsing import ntz_literal
 from paysift.operators.cleaning import clean_transactions, line_bounds
 from paysift.operators.inventory import data_files, pending_batches
+from paysift.plans.cleaning import MAX_BROADCAST_FILES
 from paysift.schema import CLEAN_SCHEMA
 from paysift.session import shared_work_dir
 from paysift.sources import storage
 
 log = logging.getLogger(__name__)
 
-# Bounds rows (one per file) are broadcast up to this many files; beyond it
-# the bounds are joined with a shuffle join.
-MAX_BROADCAST_FILES = 200_000
-
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),

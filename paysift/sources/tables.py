@@ -33,15 +33,17 @@ def spread_if_coarse(df: DataFrame) -> DataFrame:
 
     Typing lines is CPU-bound.  A line table written as a few large row
     groups scans in a few tasks, leaving most cores idle; then the rows are
-    spread by (source_file, line_no), which is deterministic on retry and
-    splits a hot file evenly.  A corpus with at least one scan task per core
-    is returned unchanged, so large inputs never pay for this shuffle.  When
-    several passes read the same spread table, Spark reuses the one shuffle.
+    range-partitioned on (source_file, line_no).  Ranges split a hot file
+    evenly over tasks while keeping each task's rows contiguous, so writes
+    partitioned by file still produce one or two files per task.  A corpus
+    with at least one scan task per core is returned unchanged, so large
+    inputs never pay for this shuffle.  When several passes read the same
+    spread table, Spark reuses the one shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(2 * cores, "source_file", "line_no")
+    return df.repartitionByRange(2 * cores, "source_file", "line_no")
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
