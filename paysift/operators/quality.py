@@ -320,3 +320,28 @@ def corpus_quality_report(lines: DataFrame, high_threshold: float = 100.0) -> Da
         F.count_if(r & label_conflict(fraud, scenario)).alias("label_conflicts"),
         F.count_if(r & dt.isNotNull() & position.isNotNull()).alias("late_rows"),
     )
+
+
+def resent_records(lines: DataFrame) -> DataFrame:
+    """Records delivered again in a later file with the same text (one trailing CR ignored).
+
+    One row per (id, text) delivered by two or more files: first_file (code
+    point order), files and copies.  Lines are reduced to (id, text, file)
+    counts before the final grouping.
+    """
+    value = F.col("value")
+    version = F.when(value.endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(value)
+    records = lines.where(is_record(value)).select(
+        F.get(F.split(value, ",", -1), 0).alias("tranaction_id"), version.alias("version"), "source_file"
+    )
+    per_file = records.groupBy("tranaction_id", "version", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_file.groupBy("tranaction_id", "version")
+        .agg(
+            F.min("source_file").alias("first_file"),
+            F.count(F.lit(1)).alias("files"),
+            F.sum("n").cast("bigint").alias("copies"),
+        )
+        .where(F.col("files") >= 2)
+        .withColumnRenamed("version", "value")
+    )

@@ -170,3 +170,8 @@ def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_raw_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploratory profile of the raw rows in one aggregation."""
     return profiling.profile_raw_file(_raw(spark, tables_dir))
+
+
+def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered again by a later file with the same text."""
+    return quality.resent_records(read_lines(spark, tables_dir))

@@ -21,3 +21,8 @@ def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned file fraud counts and amounts."""
     return reports.fraud_rate_by_file(cleaning.clean_transactions(read_lines(spark, tables_dir)))
+
+
+def terminal_daily_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal and day fraud counts with a trailing 7-day sum, from deduplicated clean rows."""
+    return reports.terminal_daily_fraud(deduplicate_transactions(spark, tables_dir))
