@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("tx_lines", "tx_files", "file_manifest", "run_log")
 
@@ -28,22 +29,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Consecutive lines spread together when a coarse scan is spread over the cores.
+SPREAD_BLOCK_LINES = 8192
+
+
 def spread_if_coarse(df: DataFrame) -> DataFrame:
-    """Hash-spread rows over the cluster when the scan yields fewer tasks than cores.
+    """Hash-spread blocks of lines over the cluster when the scan yields fewer tasks than cores.
 
     Typing lines is CPU-bound.  A line table written as a few large row
-    groups scans in a few tasks, leaving most cores idle; then the rows are
-    range-partitioned on (source_file, line_no).  Ranges split a hot file
-    evenly over tasks while keeping each task's rows contiguous, so writes
-    partitioned by file still produce one or two files per task.  A corpus
-    with at least one scan task per core is returned unchanged, so large
-    inputs never pay for this shuffle.  When several passes read the same
-    spread table, Spark reuses the one shuffle.
+    groups scans in a few tasks, leaving most cores idle; then rows are
+    hash-partitioned by (source_file, line_no div 8192).  Blocks of
+    consecutive lines stay together, so a hot file is split over many tasks
+    while each task holds blocks of only a few files, and writes partitioned
+    by file stay compact.  The key is deterministic, so retried tasks see the
+    same rows.  A corpus with at least one scan task per core is returned
+    unchanged, so large inputs never pay for this shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartitionByRange(2 * cores, "source_file", "line_no")
+    block = F.floor(F.col("line_no") / F.lit(SPREAD_BLOCK_LINES))
+    return df.repartition(2 * cores, F.col("source_file"), block)
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
