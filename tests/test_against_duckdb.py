@@ -35,5 +35,4 @@ def test_query_equals_statement(spark, data_root, scale, name):
 
 def test_every_statement_has_a_job():
     names = [f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql")]
-    # The two stream statements are checked by the stream tests.
-    assert sorted(set(names) - set(STATEMENTS)) == ["clean_file_stream", "file_quality_stream"]
+    assert sorted(names) == STATEMENTS
