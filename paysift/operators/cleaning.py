@@ -11,7 +11,7 @@ Rules, in order; a removed line is attributed to the first rule that applies:
 Trim bounds are per file: the 5% and 95% points of the file's non-null amounts
 after the blank-terminal rule and before the customer rule.  They are computed
 exactly by default; ``relative_error`` > 0 uses a sketch instead, and 0.2
-reproduces the historic behaviour in which the bounds fall back to the
+is the legacy setting in which the bounds fall back to the
 file's minimum and maximum, so no amount is trimmed.
 
 Everything is lazy.  The corpus is read twice: once for the bounds (an
@@ -33,7 +33,8 @@ from paysift.schema import CLEAN_COLUMNS, UNKNOWN_CUSTOMER
 
 LOWER_P = 0.05
 UPPER_P = 0.95
-# Relative error with which the historic job asked for its bounds.
+# Relative error of the legacy trim.  It is at least the 5% tail, so the sketch
+# answers with the file's minimum and maximum and no amount is trimmed.
 LEGACY_RELATIVE_ERROR = 0.2
 
 REASONS = ["non_record", "blank_terminal", "bad_customer", "null_amount", "outside_bounds"]
@@ -168,7 +169,7 @@ def clean_transactions(
 
 
 def clean_transactions_legacy_trim(lines: DataFrame, broadcast_bounds: bool = True) -> DataFrame:
-    """Cleaning with bounds asked at relative error 0.2, as the historic job did."""
+    """Cleaning with bounds asked at relative error 0.2: in effect the file's minimum and maximum."""
     return clean_transactions(lines, LEGACY_RELATIVE_ERROR, broadcast_bounds)
 
 

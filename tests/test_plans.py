@@ -1,4 +1,4 @@
-"""Physical plans: built-in expressions only, pruned scans, broadcast bounds, no driver round trips."""
+"""Physical plans: built-in expressions only, pruned scans, broadcast bounds, no cross joins."""
 
 import os
 
