@@ -67,18 +67,28 @@ def _write_per_file(frame: DataFrame, location: str) -> None:
 
 
 def _run(stream: DataFrame, handler, checkpoint_location: str, available_now: bool, max_batches: int | None):
+    """Run the stream: to the end of the available files, or for ``max_batches`` batches.
+
+    With ``max_batches`` the query stops after that many batches, or earlier
+    when no file is left; a later run resumes from the checkpoint.
+    """
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location)
     if available_now and not max_batches:
         query.trigger(availableNow=True).start().awaitTermination()
         return
     started = query.trigger(processingTime="0 seconds").start()
     try:
-        while max_batches and (started.lastProgress is None or started.lastProgress["batchId"] + 1 < max_batches):
-            started.awaitTermination(0.2)
-            if not started.isActive:
-                break
         if not max_batches:
             started.processAllAvailable()
+            return
+        while started.isActive:
+            progress = started.lastProgress
+            if progress is not None and progress["batchId"] + 1 >= max_batches:
+                break
+            status = started.status
+            if progress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break
+            started.awaitTermination(0.2)
     finally:
         started.stop()
 

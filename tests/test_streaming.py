@@ -50,3 +50,12 @@ def test_quality_stream_equals_batch(spark, workdir):
     lines = spark.read.parquet(write_lines_table(spark, os.path.join(workdir, "lines.parquet"), DELIVERY))
     expected = corpus_quality_report(lines).select(*files.REPORT_COLUMNS)
     assert sorted(map(tuple, files.read_report_output(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_batch_limit_beyond_the_files_stops(spark, workdir):
+    root = os.path.join(workdir, "landing")
+    land(root)
+    out, ckpt = os.path.join(workdir, "clean"), os.path.join(workdir, "ckpt")
+    files.clean_file_stream(spark, root, out, ckpt, max_files_per_trigger=100, max_batches=5, pattern="raw/*/*.txt")
+    lines = spark.read.parquet(write_lines_table(spark, os.path.join(workdir, "lines.parquet"), DELIVERY))
+    assert files.read_clean_output(spark, out).count() == clean_transactions(lines).count()
