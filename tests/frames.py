@@ -18,28 +18,61 @@ def duckdb_tables(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
+    """Comparable form: integral numbers exact, other floats kept for tolerance matching."""
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v
     if isinstance(v, (datetime.datetime, datetime.date)):
         return v.isoformat(sep=" ") if isinstance(v, datetime.datetime) else v.isoformat()
     if hasattr(v, "tolist"):
-        return tuple(_norm(x, digits) for x in v.tolist())
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "__float__") and not isinstance(v, str):
-        return float(f"{float(v):.{digits}g}")
+        return _norm(float(v))
     return v
 
 
+def _coarse(v, numbers: tuple = (float,)):
+    """Grouping key: exact values with the given numeric types masked."""
+    if isinstance(v, numbers) and not isinstance(v, bool):
+        return "<number>"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x, numbers) for x in v)
+    return v
+
+
+def _match(a: list[tuple], b: list[tuple], numbers: tuple) -> tuple[list[tuple], list[tuple]]:
+    groups: dict = {}
+    for row in sorted(b, key=repr):
+        groups.setdefault(_coarse(row, numbers), []).append(row)
+    unmatched = []
+    for row in sorted(a, key=repr):
+        bucket = groups.get(_coarse(row, numbers), [])
+        hit = next((i for i, other in enumerate(bucket) if _close(row, other)), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            bucket.pop(hit)
+    return unmatched, [row for bucket in groups.values() for row in bucket]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def spark_rows(df, columns=None) -> list[tuple]:
     columns = columns or df.columns
     return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
@@ -55,11 +88,13 @@ def duckdb_rows(con, sql: str, columns=None) -> list[tuple]:
     return rows
 
 
-def same_rows(left: list[tuple], right: list[tuple], digits: int = 9) -> tuple[bool, str]:
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    if a == b:
+def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
+    """Equal as multisets of rows; numbers match within a relative 1e-9."""
+    a = [tuple(_norm(v) for v in r) for r in left]
+    b = [tuple(_norm(v) for v in r) for r in right]
+    unmatched, leftover = _match(a, b, (float,))
+    if unmatched or leftover:
+        unmatched, leftover = _match(unmatched, leftover, (int, float))
+    if not unmatched and not leftover:
         return True, ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, f"{sum(a.values())} vs {sum(b.values())} rows; only spark: {only_a}; only duckdb: {only_b}"
+    return False, f"{len(a)} vs {len(b)} rows; only spark: {unmatched[:5]}; only duckdb: {leftover[:5]}"
