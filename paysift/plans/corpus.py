@@ -225,9 +225,8 @@ def write_by_batch(spark: SparkSession, lines: DataFrame, target_root: str, rela
     into place ('written').  rows is the row count held by the file's output.
     """
     shared_work_dir(spark)
-    clean = clean_transactions(lines, relative_error)
-    files = clean.select("source_file").distinct().checkpoint()
-    names = [r["source_file"] for r in files.toLocalIterator()]
+    # File names come from one dictionary-encoded column, not from the clean rows.
+    names = [r["source_file"] for r in lines.select("source_file").distinct().toLocalIterator()]
     outputs = {name: os.path.join(target_root, _output_name(name)) for name in names}
     existing = {name for name, path in outputs.items() if storage.exists(spark, path)}
 
@@ -236,7 +235,9 @@ def write_by_batch(spark: SparkSession, lines: DataFrame, target_root: str, rela
     outcome: list[tuple[str, str, str]] = []
     if todo:
         new_files = spark.createDataFrame([(n,) for n in todo], "source_file string")
-        fresh = clean.join(F.broadcast(new_files), "source_file", "left_semi") if len(todo) <= MAX_BROADCAST_FILES else clean.join(new_files, "source_file", "left_semi")
+        if len(todo) <= MAX_BROADCAST_FILES:
+            new_files = F.broadcast(new_files)
+        fresh = clean_transactions(lines.join(new_files, "source_file", "left_semi"), relative_error)
         fresh.write.partitionBy("source_file").parquet(staging)
         for entry in storage.list_storage(spark, staging).where("is_dir").collect():
             part = entry["file_name"]
