@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 def relative_source(file_path: Column, root_uri: str) -> Column:
     """Path of a scanned file relative to ``root_uri`` (a qualified URI), URL-decoded."""
-    decoded = F.url_decode(file_path)
+    # URIs leave '+' as is, while URL decoding would read it as a space.
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     prefix = root_uri.rstrip("/") + "/"
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
 

@@ -12,7 +12,7 @@ def test_text_lines_round_trip(spark, workdir):
     body = ["﻿# made-up export header"] + [f"{i},2021-03-01 00:00:00,1,2,{i}.50,{i},0,0,0\r" for i in range(5000)] + [""]
     with open(os.path.join(root, "raw", "f", "2021-03-01.txt"), "w", encoding="utf-8", newline="") as fh:
         fh.write("\n".join(body) + "\n")
-    with open(os.path.join(root, "raw", "f", "2021-03-31.txt"), "w", encoding="utf-8", newline="") as fh:
+    with open(os.path.join(root, "raw", "f", "2021-03-31 a+b%.txt"), "w", encoding="utf-8", newline="") as fh:
         fh.write("a,b\nc\n")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
@@ -23,7 +23,7 @@ def test_text_lines_round_trip(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     # Hadoop's line reader drops a byte-order mark at the very start of a file.
     expected = [("raw/f/2021-03-01.txt", i + 1, v.lstrip("\ufeff") if i == 0 else v) for i, v in enumerate(body)]
-    expected += [("raw/f/2021-03-31.txt", 1, "a,b"), ("raw/f/2021-03-31.txt", 2, "c")]
+    expected += [("raw/f/2021-03-31 a+b%.txt", 1, "a,b"), ("raw/f/2021-03-31 a+b%.txt", 2, "c")]
     assert rows == sorted(expected)
 
 
