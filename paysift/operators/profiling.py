@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.parsing import lenient_double
+from paysift.functions.parsing import typed_fields
 from paysift.schema import ANALYSIS_NUMERIC_FIELDS, RAW_FIELDS
 
 # Rank error of the quartiles in summarize_columns.
@@ -99,10 +99,11 @@ def describe_raw_strings(raw: DataFrame, columns: list[str] = RAW_FIELDS) -> Dat
     a decimal number; min and max compare strings by code point, so the empty
     string is a minimum and '999.92' beats '1200.00'.
     """
+    numbers = typed_fields(raw, list(columns), {f"_n_{c}": (c, "double") for c in columns})
     aggs = []
     for c in columns:
         s = F.col(c)
-        n = lenient_double(s)
+        n = F.col(f"_n_{c}")
         aggs += [
             F.count(s).alias(f"{c}__count"),
             F.avg(n).alias(f"{c}__mean"),
@@ -110,7 +111,7 @@ def describe_raw_strings(raw: DataFrame, columns: list[str] = RAW_FIELDS) -> Dat
             F.min(s).alias(f"{c}__min"),
             F.max(s).alias(f"{c}__max"),
         ]
-    stats = raw.agg(*aggs)
+    stats = numbers.agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("column"),
