@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.hashing import md5_prefix_below
 from paysift.operators.raw import analysis_view
 
 
+def files_holding_first(raw: DataFrame, n: int) -> DataFrame:
+    """Files that can hold one of the first n rows in (source_file, line_no) order.
+
+    One row per file is counted, then cumulated in file order over that
+    small table; a file is needed while fewer than n rows precede it.  At
+    most n files qualify, which bounds the result's size.
+    """
+    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per file reaches this window.
+    preceding = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("rows").over(preceding), F.lit(0))
+    return per_file.select("source_file", before.alias("before")).where(F.col("before") < n).select("source_file")
+
+
 def first_rows(raw: DataFrame, n: int, columns: list[str] | None = None) -> DataFrame:
-    """The first n raw rows by (source_file, line_no); a top-n sort, not a full sort."""
-    ordered = raw.orderBy("source_file", "line_no").limit(n)
+    """The first n raw rows by (source_file, line_no).
+
+    The ordered top-n runs only over the files that can hold those rows, so
+    the rows each task sends to the final merge come from a handful of
+    files instead of from every partition of the corpus.
+    """
+    needed = F.broadcast(files_holding_first(raw, n))
+    ordered = raw.join(needed, "source_file", "left_semi").orderBy("source_file", "line_no").limit(n)
     return ordered.select(*(columns or raw.columns))
 
 

@@ -95,3 +95,14 @@ def test_profile_has_every_section(spark, data_root):
     assert {r.section for r in rows} == {"shape", "statistics", "keys", "markers", "days", "labels"}
     shape = {r.metric: r.value for r in rows if r.section == "shape"}
     assert shape["rows"] == profiling._raw(spark, os.path.join(data_root, "sf0.001")).count()
+
+
+def test_first_rows_cross_file_boundaries(spark, workdir):
+    from paysift.operators.sampling import first_rows
+
+    files = {"b.txt": ["1,x", "2,x", "header"], "a.txt": ["3,x", "no comma", "4,x"], "c.txt": ["5,x"]}
+    raw_rows = raw.parse_raw_lines(lines_of(spark, workdir, files))
+    for n in range(0, 7):
+        got = [(r.source_file, r.line_no) for r in first_rows(raw_rows, n).collect()]
+        expected = [("a.txt", 1), ("a.txt", 3), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)][:n]
+        assert sorted(got) == expected
