@@ -24,7 +24,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -47,12 +46,10 @@ def shared_work_dir(spark: SparkSession) -> str:
     cluster a missing setting is an error: a machine-local folder would not be
     visible to other executors.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        value = checkpoint if checkpoint else None
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if value:
-        spark.sparkContext.setCheckpointDir(value)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
