@@ -44,3 +44,25 @@ def test_histogram_edges_are_one_subquery(spark, data_root):
     df = profiling.class_histograms(spark, os.path.join(data_root, "sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "CrossJoin" not in optimized.replace(" ", "") and "Join Cross" not in optimized
+
+
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def _reading_jobs():
+    import inspect
+
+    from paysift.plans import inventory, reports
+
+    for module in (cleaning, profiling, inventory, reports):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(fn)
+            if fn.__module__ == module.__name__ and list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+                yield name, fn
+
+
+def test_no_python_or_cross_products_in_any_plan(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for name, fn in _reading_jobs():
+        plan = plan_text(fn(spark, tables))
+        assert not [node for node in FORBIDDEN if node in plan], name
