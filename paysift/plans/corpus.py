@@ -86,7 +86,23 @@ def clean_files(
     shared_work_dir(spark)
     wanted = files.select("source_file").distinct().checkpoint()
     subset = lines.join(F.broadcast(wanted), "source_file", "left_semi")
-    bounds = line_bounds(subset, relative_error).checkpoint()
+    failed: dict[str, str] = {}
+    try:
+        bounds = line_bounds(subset, relative_error).checkpoint()
+    except Exception as error:  # find the file that breaks the bounds pass
+        log.warning("combined bounds failed, retrying file by file: %s", error)
+        parts = []
+        for row in wanted.toLocalIterator():
+            name = row["source_file"]
+            try:
+                parts.append(line_bounds(subset.where(F.col("source_file") == name), relative_error).checkpoint())
+            except Exception as file_error:
+                failed[name] = str(file_error)[:1000]
+        bounds = parts[0] if parts else line_bounds(subset.limit(0), relative_error)
+        for part in parts[1:]:
+            bounds = bounds.unionByName(part)
+        bounds = bounds.checkpoint()
+        subset = subset.join(F.broadcast(bounds.select("source_file")), "source_file", "left_semi")
     usable = bounds.where(F.col("n") > 0)
     broadcast_bounds = wanted.count() <= MAX_BROADCAST_FILES
 
@@ -96,7 +112,6 @@ def clean_files(
         clean = clean_transactions(frame, relative_error, broadcast_bounds, bounds=usable)
         return clean.withColumn("run_id", F.lit(run_id)) if run_id else clean
 
-    failed: dict[str, str] = {}
     try:
         _write_clean(clean_of(subset), output_root, partition_cols)
     except Exception as error:  # one bad file must not block the others

@@ -122,3 +122,21 @@ def test_failed_publish_leaves_nothing(spark, workdir, lines):
         transfer.publish_clean_dataset(broken, destination)
     assert not os.path.exists(destination)
     assert not [p for p in os.listdir(workdir) if "publishing" in p]
+
+
+def test_one_broken_file_does_not_stop_the_others(spark, workdir, lines):
+    # A made-up fault: evaluating any line of this one file raises an error.
+    bad = "raw/f/2021-03-31.txt"
+    broken = lines.withColumn(
+        "value", F.when(F.col("source_file") == bad, F.raise_error(F.lit("made-up read failure"))).otherwise(F.col("value"))
+    )
+    manifest = spark.createDataFrame([(p,) for p in FILES], "source_file string")
+    out = os.path.join(workdir, "clean")
+    status = {r.source_file: (r.status, r.rows_written) for r in corpus.clean_corpus(spark, manifest, listing(spark), broken, out, "run-1").collect()}
+    good = clean_transactions(lines).where(F.col("source_file") == "raw/f/2021-03-01.txt").count()
+    assert status == {
+        "raw/f/2021-03-01.txt": ("ok", good),
+        bad: ("failed", None),
+        "raw/f/2021-04-30.txt": ("empty", 0),
+    }
+    assert spark.read.parquet(out).count() == good
