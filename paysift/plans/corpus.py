@@ -124,7 +124,11 @@ def clean_files(
                 failed[name] = str(file_error)[:1000]
 
     extra = [T.StructField("run_id", T.StringType())] if run_id else []
-    written = spark.read.schema(_clean_schema_with(*extra)).parquet(output_root)
+    schema = _clean_schema_with(*extra)
+    if storage.exists(spark, output_root):
+        written = spark.read.schema(schema).parquet(output_root)
+    else:
+        written = spark.createDataFrame([], schema)
     if run_id:
         written = written.where(F.col("run_id") == run_id)
     counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))

@@ -140,3 +140,10 @@ def test_one_broken_file_does_not_stop_the_others(spark, workdir, lines):
         "raw/f/2021-04-30.txt": ("empty", 0),
     }
     assert spark.read.parquet(out).count() == good
+
+
+def test_corpus_without_usable_files_writes_nothing(spark, workdir, lines):
+    manifest = spark.createDataFrame([("raw/f/2021-04-30.txt",), ("raw/f/2021-09-01.txt",)], "source_file string")
+    out = os.path.join(workdir, "clean")
+    status = {r.source_file: (r.status, r.rows_written) for r in corpus.clean_corpus(spark, manifest, listing(spark), lines, out, "run-1").collect()}
+    assert status == {"raw/f/2021-04-30.txt": ("empty", 0), "raw/f/2021-09-01.txt": ("missing", None)}
