@@ -106,3 +106,38 @@ def test_first_rows_cross_file_boundaries(spark, workdir):
         got = [(r.source_file, r.line_no) for r in first_rows(raw_rows, n).collect()]
         expected = [("a.txt", 1), ("a.txt", 3), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)][:n]
         assert sorted(got) == expected
+
+
+def test_resent_records_across_files(spark, workdir):
+    files = {
+        "raw/f/2021-03-01.txt": ["1,a", "2,b", "2,b"],
+        "raw/f/2021-03-31.txt": ["2,b\r", "3,c", "1,x"],
+        "raw/f/2021-04-30.txt": ["2,b"],
+    }
+    got = {(r.tranaction_id, r.value): (r.first_file, r.files, r.copies) for r in quality.resent_records(lines_of(spark, workdir, files)).collect()}
+    assert got == {("2", "2,b"): ("raw/f/2021-03-01.txt", 3, 4)}
+
+
+def test_terminal_daily_fraud_trailing_days(spark):
+    import datetime
+
+    from paysift.operators.reports import terminal_daily_fraud
+
+    day = datetime.datetime(2021, 3, 1, 12, 0, 0)
+    rows = [
+        (day, 7, 1),
+        (day, 7, 0),
+        (day + datetime.timedelta(days=3), 7, 2),
+        (day + datetime.timedelta(days=7), 7, 0),
+        (day + datetime.timedelta(days=10), 7, 3),
+        (day, 8, 0),
+    ]
+    clean = spark.createDataFrame(rows, "tx_datetime timestamp_ntz, terminal_id int, tx_fraud_scenario smallint")
+    got = {(r.terminal_id, r.day.isoformat()): (r.transactions, r.fraud_rows, r.fraud_rows_trailing) for r in terminal_daily_fraud(clean).collect()}
+    assert got == {
+        (7, "2021-03-01"): (2, 1, 1),
+        (7, "2021-03-04"): (1, 1, 2),
+        (7, "2021-03-08"): (1, 0, 1),
+        (7, "2021-03-11"): (1, 1, 1),
+        (8, "2021-03-01"): (1, 0, 0),
+    }
