@@ -45,7 +45,15 @@ def edge_lines(spark, workdir):
     return spark.read.parquet(path)
 
 
-def test_edge_file(spark, edge_lines):
+@pytest.fixture(params=["true", "false"])
+def ansi(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_edge_file(spark, edge_lines, ansi):
     assert raw.parse_raw_lines(edge_lines).count() == 20
     clean = cleaning.clean_transactions(edge_lines)
     kept = sorted(r.transaction_id or -1 for r in clean.collect())
@@ -60,7 +68,7 @@ def test_edge_file(spark, edge_lines):
     assert cleaning.clean_transactions_legacy_trim(edge_lines).count() == 13
 
 
-def test_edge_file_reasons(spark, edge_lines):
+def test_edge_file_reasons(spark, edge_lines, ansi):
     reasons = Counter(r.reason for r in cleaning.quarantine_rejected_lines(edge_lines).collect())
     assert reasons == {"non_record": 1, "bad_customer": 3, "blank_terminal": 2, "null_amount": 2}
     audit = cleaning.cleaning_audit(edge_lines).collect()[0]
