@@ -199,6 +199,10 @@ def profile_raw_file(raw: DataFrame, high_threshold: float = 100.0) -> DataFrame
             ("statistics", f"{c}.min", F.min(v)),
             ("statistics", f"{c}.max", F.max(v)),
         ]
+    amount_points = [0.05, 0.25, 0.5, 0.75, 0.95]
+    sketch = F.percentile_approx(F.col("tx_amount"), amount_points, int(round(1.0 / QUARTILE_RELATIVE_ERROR)))
+    for i, p in enumerate(amount_points):
+        metrics.append(("statistics", f"tx_amount.p{int(p * 100):02d}", F.get(sketch, i)))
     metrics.append(("keys", "approx_distinct_ids", F.approx_count_distinct("tranaction_id", 0.01)))
     metrics.append(("markers", "unknown_customers", F.count_if(F.col("customer_id") < 0)))
     metrics.append(("markers", "blank_terminals", F.count_if(F.col("terminal_id") == -1)))
