@@ -1,4 +1,4 @@
-"""Add columns to a DataFrame that are computed from whole texts, one Arrow batch at a time."""
+"""Columns and filters computed from whole texts, one Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -29,3 +29,14 @@ def add_text_columns(docs: DataFrame, text_col: str, columns: str, compute: Call
             yield pa.RecordBatch.from_arrays([*kept, *fresh], names=[*names, *added.names])
 
     return source.mapInArrow(run, schema)
+
+
+def keep_texts(docs: DataFrame, text_col: str, keep: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The rows, with their columns unchanged, for whose text ``keep`` gives true."""
+    position = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(keep(batch.column(position)))
+
+    return docs.mapInArrow(run, docs.schema)

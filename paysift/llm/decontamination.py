@@ -8,13 +8,15 @@ hash hit counts only when the words themselves are equal.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrowmap import add_text_columns
+from paysift.llm.arrowmap import add_text_columns, keep_texts
 from paysift.llm.wordhash import PLAIN_WORDS, Words, text_slices
 
 #: Largest benchmark, in bytes of text, whose windows are held by every task.
@@ -40,26 +42,14 @@ def benchmark_windows(items: list[tuple[str, str]], length: int) -> dict[int, tu
     return {n: (np.array(sorted(h), dtype=np.uint64), {k: sorted(v, key=str) for k, v in phrases[n].items()}) for n, h in hashes.items()}
 
 
-def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
-    length: int = 10, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
-) -> DataFrame:
-    """Add n_words, n_hit and items to every document.
-
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
-    lower-cased.  A window is ``length`` consecutive words of an item; an item
-    with fewer words is one window.  n_hit counts the document's words inside any
-    occurrence of a window, and items lists, sorted as strings, the ids of items
-    with a window in the document.  Null texts have no words; items with a null id
-    count as hits but are not listed.  An empty benchmark hits nothing.  A benchmark
-    larger than max_benchmark_bytes is refused: check it in several parts.
-    """
+def _scanner(benchmark: DataFrame, item_id: str, item_text: str, length: int, max_benchmark_bytes: int) -> Callable[[pa.Array], list[pa.Array]]:
+    """Function of a batch of texts that gives their n_words, n_hit and items."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {max_benchmark_bytes}; check it in parts")
     windows = benchmark_windows([(r.id, r.text) for r in items.toLocalIterator()], length) if size else {}
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    shared = benchmark.sparkSession.sparkContext.broadcast(windows)
 
     def scan(texts: pa.Array) -> list[pa.Array]:
         n_words = np.zeros(len(texts), dtype=np.int64)
@@ -83,10 +73,31 @@ def mark_contamination(
                 found[d] = sorted(n for n in names if n is not None)
         return [pa.array(n_words), pa.array(n_hit), pa.array(found, type=pa.list_(pa.string()))]
 
+    return scan
+
+
+def mark_contamination(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
+    length: int = 10, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+) -> DataFrame:
+    """Add n_words, n_hit and items to every document.
+
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
+    lower-cased.  A window is ``length`` consecutive words of an item; an item
+    with fewer words is one window.  n_hit counts the document's words inside any
+    occurrence of a window, and items lists, sorted as strings, the ids of items
+    with a window in the document.  Null texts have no words; items with a null id
+    count as hits but are not listed.  An empty benchmark hits nothing.  A benchmark
+    larger than max_benchmark_bytes is refused: check it in several parts.
+    """
+    scan = _scanner(benchmark, item_id, item_text, length, max_benchmark_bytes)
     return add_text_columns(docs, text_col, "n_words long, n_hit long, items array<string>", scan)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
+    length: int = 10, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+) -> DataFrame:
     """The documents, with their columns, in which no window of the benchmark occurs."""
-    marked = mark_contamination(docs.withColumn("_scanned", F.col(text_col)), benchmark, "_scanned", **options)
-    return marked.where("n_hit = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    scan = _scanner(benchmark, item_id, item_text, length, max_benchmark_bytes)
+    return keep_texts(docs, text_col, lambda texts: pc.equal(scan(texts)[1], 0))

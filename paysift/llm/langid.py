@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrowmap import add_text_columns
+from paysift.llm.arrowmap import add_text_columns, keep_texts
 
 #: Training text per language: at most so many pieces of so many characters.
 PIECES = 256
@@ -100,3 +100,14 @@ def identify_languages(docs: DataFrame, dictionaries: tuple[tuple[str, bytes], .
         ]
 
     return add_text_columns(docs, text_col, "lang_pred string, score double, accepted boolean", predict)
+
+
+def drop_unidentified(docs: DataFrame, dictionaries: tuple[tuple[str, bytes], ...], text_col: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The documents, with their columns, whose language is identified by at least min_margin."""
+    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    def sure(texts: pa.Array) -> pa.Array:
+        found = (classify(t.as_py(), shared.value) for t in texts)
+        return pa.array([lang != UNKNOWN and margin >= min_margin for lang, margin in found], type=pa.bool_())
+
+    return keep_texts(docs, text_col, sure)

@@ -37,26 +37,26 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("digest", F.lit(True).alias("shared"))
     )
     # Rows are told apart by id and text; equal rows have equal flags.
-    row = [F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text_hash")]
+    row = [F.col(id_col).alias("__row_id"), F.xxhash64(text_col).alias("__row_hash")]
     flags = (
         docs.select(*row, F.posexplode(keys).alias("position", "key"))
-        .select("_id", "_text_hash", "position", _digest(F.col("key")).alias("digest"), (F.char_length("key") >= min_chars).alias("counts"))
+        .select("__row_id", "__row_hash", "position", _digest(F.col("key")).alias("digest"), (F.char_length("key") >= min_chars).alias("counts"))
         .join(shared, "digest", "left")
-        .groupBy("_id", "_text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("position", (F.col("counts") & F.col("shared").isNotNull()).alias("drop")))).alias("_flags"))
-        .where(F.exists("_flags", lambda f: f["drop"]))
+        .groupBy("__row_id", "__row_hash")
+        .agg(F.sort_array(F.collect_set(F.struct("position", (F.col("counts") & F.col("shared").isNotNull()).alias("drop")))).alias("__flags"))
+        .where(F.exists("__flags", lambda f: f["drop"]))
     )
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     joined = docs.select(*names, *row).alias("d").join(
-        flags.alias("f"), F.col("d._id").eqNullSafe(F.col("f._id")) & (F.col("d._text_hash") == F.col("f._text_hash")), "left"
+        flags.alias("f"), F.col("d.__row_id").eqNullSafe(F.col("f.__row_id")) & (F.col("d.__row_hash") == F.col("f.__row_hash")), "left"
     )
     lines = F.split(F.coalesce(F.col(f"d.{text_col}"), F.lit("")), "\n", -1)
     kept = F.transform(
-        F.filter(F.arrays_zip(lines.alias("line"), F.col("f._flags").alias("flag")), lambda x: ~x["flag"]["drop"]), lambda x: x["line"]
+        F.filter(F.arrays_zip(lines.alias("line"), F.col("f.__flags").alias("flag")), lambda x: ~x["flag"]["drop"]), lambda x: x["line"]
     )
-    text = F.when(F.col("f._flags").isNull(), F.col(f"d.{text_col}")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("f.__flags").isNull(), F.col(f"d.{text_col}")).otherwise(F.array_join(kept, "\n"))
     return joined.select(
         *[text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in names],
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size(F.filter("f._flags", lambda f: f["drop"])), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(F.filter("f.__flags", lambda f: f["drop"])), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -16,6 +16,9 @@ from paysift.llm.decontamination import mark_contamination
 from paysift.llm.exactdedup import exact_duplicates
 from paysift.llm.langid import identify_languages, learn_dictionaries
 from paysift.llm.linededup import drop_common_lines
+from paysift.llm.neardup import near_duplicates
+from paysift.llm.passages import drop_repeated_passages
+from paysift.llm.pii import BASE, find_personal_data
 from paysift.llm.quality import learn_quality, score_quality
 from paysift.llm.urlfilter import judge_urls
 from paysift.sources.tables import read_table
@@ -93,3 +96,22 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of fifty words that an earlier document has too."""
+    kept = drop_repeated_passages(_documents(spark, tables_dir), length=50)
+    return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and which document of each class stays."""
+    return near_duplicates(_documents(spark, tables_dir))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of each checked kind, and all spans as kind:start:end."""
+    found = find_personal_data(_documents(spark, tables_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
