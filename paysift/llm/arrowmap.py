@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,13 +19,14 @@ def add_text_columns(docs: DataFrame, text_col: str, columns: str, compute: Call
     added = StructType.fromDDL(columns)
     taken = {f.name.lower() for f in added}
     names = [c for c in docs.columns if c.lower() not in taken]
-    source = docs if text_col in names else docs.withColumn("_text", docs[text_col]).select(*names, "_text")
-    read = text_col if text_col in names else "_text"
+    position = names.index(text_col) if text_col in names else len(names)
+    replaced = [F.col(text_col).alias("_text")] if text_col not in names else []
+    source = docs.select(*[F.col(f"`{c}`") for c in names], *replaced)
     schema = StructType([docs.schema[c] for c in names] + added.fields)
 
     def run(batches):
         for batch in batches:
-            fresh = compute(batch.column(batch.schema.get_field_index(read)))
+            fresh = compute(batch.column(position))
             kept = [batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*kept, *fresh], names=[*names, *added.names])
 

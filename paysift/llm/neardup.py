@@ -27,7 +27,7 @@ COMPONENTS = 127
 #: Components per band; 21 bands find a pair of similarity 0.8 with a probability of 0.998.
 BAND = 6
 #: Members of a bucket that all others are compared with.
-HEADS = 8
+HEADS = 4
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 1024
 
