@@ -77,6 +77,15 @@ def encode_text(text: str, bpe: tiktoken.Encoding, chunk: int = CHUNK_CHARS, ove
     return b"".join(np.asarray(bpe.encode_ordinary(text[a:b]), dtype="<u4").tobytes() for a, b in zip(cuts, cuts[1:]))
 
 
+def _encode(texts: pa.Array, bpe: tiktoken.Encoding, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[pa.Array]:
+    ids = [encode_text(t.as_py() or "", bpe, chunk, overlap) for t in texts]
+    return [pa.array([len(x) // 4 for x in ids], type=pa.int64()), pa.array(ids, type=pa.binary())]
+
+
+def _decode(ids: pa.Array, bpe: tiktoken.Encoding) -> pa.Array:
+    return pa.array([bpe.decode_bytes(np.frombuffer(x.as_py() or b"", dtype="<u4").tolist()) for x in ids], type=pa.binary())
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
     """Add n_tokens and token_ids (packed little-endian unsigned 32-bit integers) to every document.
 
@@ -84,21 +93,23 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", chunk: i
     or empty text has no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        bpe = encoding(shared.value)
-        ids = [encode_text(t.as_py() or "", bpe, chunk, overlap) for t in texts]
-        return [pa.array([len(x) // 4 for x in ids], type=pa.int64()), pa.array(ids, type=pa.binary())]
-
-    return add_text_columns(docs, text_col, "n_tokens long, token_ids binary", encode)
+    columns = "n_tokens long, token_ids binary"
+    return add_text_columns(docs, text_col, columns, lambda texts: _encode(texts, encoding(shared.value), chunk, overlap))
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataFrame:
     """Add decoded: the concatenated bytes of each row's tokens.  Null ids decode to no bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return add_text_columns(encoded, ids_col, "decoded binary", lambda ids: [_decode(ids, encoding(shared.value))])
+
+
+def round_trip(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """Encode and decode in one pass over the texts: adds n_tokens, token_ids and decoded."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(ids: pa.Array) -> list[pa.Array]:
+    def both(texts: pa.Array) -> list[pa.Array]:
         bpe = encoding(shared.value)
-        return [pa.array([bpe.decode_bytes(np.frombuffer(x.as_py() or b"", dtype="<u4").tolist()) for x in ids], type=pa.binary())]
+        count, ids = _encode(texts, bpe)
+        return [count, ids, _decode(ids, bpe)]
 
-    return add_text_columns(encoded, ids_col, "decoded binary", decode)
+    return add_text_columns(docs, text_col, "n_tokens long, token_ids binary, decoded binary", both)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.bpe import decode_ids, encode_texts, read_ranks
+from paysift.llm.bpe import read_ranks, round_trip
 from paysift.llm.decontamination import mark_contamination
 from paysift.llm.exactdedup import exact_duplicates
 from paysift.llm.langid import identify_languages, learn_dictionaries
@@ -83,8 +83,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document, and the bytes they decode to, as digests."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = encode_texts(_documents(spark, tables_dir), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return round_trip(_documents(spark, tables_dir), ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
