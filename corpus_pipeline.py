@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm.bpe import decode_ids, encode_texts, read_ranks
+from paysift.llm.bpe import read_ranks, round_trip
 from paysift.llm.components import written
 from paysift.llm.decontamination import drop_contaminated
 from paysift.llm.langid import drop_unidentified, learn_dictionaries
@@ -46,8 +46,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with n_tokens, token_ids and whether the ids decode to the very text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
-    return decoded.withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("decoded")
+    return round_trip(docs, ranks).withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("decoded")
 
 
 STAGES = [
