@@ -22,7 +22,7 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The one accepted datetime layout, yyyy-MM-dd HH:mm:ss.
-_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,7 +73,7 @@ def lenient_double(c: Column | str) -> Column:
 def strict_datetime(c: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as a zone-less timestamp, else NULL.
 
-    Hours run 0 to 23, so a midnight written as ``24:00:00`` of the day
+    Seconds run 0 to 59 and hours 0 to 23, so a midnight written as ``24:00:00`` of the day
     before is NULL, as are impossible dates such as February 30.
     """
     return datetime_from_trimmed(trim_controls(c))

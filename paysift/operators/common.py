@@ -29,8 +29,14 @@ def percent_half_up(matches: Column, rows: Column, decimals: int = 4) -> Column:
 
 
 def floor_days(seconds: Column, day: int = 86400) -> Column:
-    """Whole days in an offset in seconds, rounding toward minus infinity."""
-    return ((seconds - F.pmod(seconds, F.lit(day))) / F.lit(day)).cast("bigint")
+    """Whole days in an offset in seconds, rounding toward minus infinity.
+
+    Beyond 2**53 a double cannot hold the offset and the subtraction may
+    overflow, so those rare values are divided as decimals.
+    """
+    exact = F.floor(seconds.cast("decimal(20,0)") / F.lit(day)).cast("bigint")
+    quick = ((seconds - F.pmod(seconds, F.lit(day))) / F.lit(day)).cast("bigint")
+    return F.when(seconds.between(-(2**53), 2**53), quick).otherwise(exact)
 
 
 def with_overall(per_group: DataFrame, overall: DataFrame, group: str) -> DataFrame:

@@ -179,7 +179,7 @@ def fraud_label_conflicts(analysis: DataFrame) -> DataFrame:
 
 def add_seconds(origin: datetime.datetime, seconds: Column) -> Column:
     """origin + seconds as a zone-less timestamp; NULL beyond about 3,000 years."""
-    return F.when(F.abs(seconds) < F.lit(10**11), F.timestamp_add("SECOND", seconds, ntz_literal(origin)))
+    return F.when(seconds.between(1 - 10**11, 10**11 - 1), F.timestamp_add("SECOND", seconds, ntz_literal(origin)))
 
 
 def datetime_offset_consistency(raw: DataFrame, origin: datetime.datetime = DEFAULT_ORIGIN) -> DataFrame:

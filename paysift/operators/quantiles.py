@@ -82,6 +82,7 @@ def long_quantiles(
 ) -> DataFrame:
     """Quantiles as rows: group, p, value; groups without values give no rows."""
     names = [f"_q{i}" for i in range(len(probabilities))]
-    wide = group_quantiles(df, group, value, probabilities, names, relative_error).where(F.col("n") > 0)
+    # The sketch is asked for half the error, since its own bound can be missed by a few ranks.
+    wide = group_quantiles(df, group, value, probabilities, names, relative_error / 2).where(F.col("n") > 0)
     pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(n).alias("value")) for p, n in zip(probabilities, names)])
     return wide.select(group, F.inline(pairs))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import cleaning, raw
 from paysift.operators.quantiles import long_quantiles
+from paysift.session import fresh_location
 from paysift.sources.tables import read_lines, read_listing
 
 # Bounds (one row per file) are broadcast up to this many delivered files.
@@ -68,5 +69,8 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected line with the first rule that rejected it."""
-    return cleaning.quarantine_rejected_lines(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
+    """Every rejected line with the first rule that rejected it, written as a quarantine table."""
+    place = fresh_location(spark, "quarantine")
+    rejected = cleaning.quarantine_rejected_lines(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
+    rejected.write.parquet(place)
+    return spark.read.parquet(place)

@@ -51,8 +51,13 @@ RUN_LOG_SCHEMA = T.StructType(
 
 
 def run_stamp(now: datetime.datetime | None = None) -> str:
-    """Run stamp without spaces or colons, e.g. 2024-05-17T05-00-00."""
-    return (now or datetime.datetime.now()).strftime("%Y-%m-%dT%H-%M-%S")
+    """Run stamp in UTC without spaces or colons, fine enough to tell quick runs apart, e.g. 2024-05-17T05-00-00-000000."""
+    return (now or _utc_now()).strftime("%Y-%m-%dT%H-%M-%S-%f")
+
+
+def _utc_now() -> datetime.datetime:
+    """The present as a zone-less UTC time, like the modification times of a listing."""
+    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
 
 def _clean_schema_with(*extra: T.StructField) -> T.StructType:
@@ -68,6 +73,27 @@ def _write_clean(clean: DataFrame, output_root: str, partition_cols: list[str])
     )
 
 
+def _parts(spark: SparkSession, output_root: str, files: DataFrame) -> DataFrame:
+    """The Parquet files that hold the output of the given source files."""
+    held = spark.read.schema(_clean_schema_with()).parquet(output_root)
+    return held.select("source_file", F.col("_metadata.file_path").alias("part")).distinct().join(files, "source_file", "left_semi")
+
+
+def _empty_stale_outputs(spark: SparkSession, output_root: str, before: DataFrame, failed: dict[str, str]) -> None:
+    """Replace with no rows what an earlier run wrote for files that have no clean rows now.
+
+    A partitioned write cannot replace a partition by nothing, so parts that were
+    there before the write and still are belong to such files, or to failed ones,
+    which keep their earlier output.
+    """
+    left = _parts(spark, output_root, before.select("source_file").distinct()).join(before, ["source_file", "part"], "left_semi")
+    nothing = spark.createDataFrame([], T.StructType([f for f in CLEAN_SCHEMA.fields if f.name != "source_file"]))
+    folders = {(r["source_file"], r["part"].rsplit("/", 1)[0]) for r in left.toLocalIterator()}
+    for name, folder in sorted(folders):
+        if name not in failed:
+            nothing.write.mode("overwrite").parquet(urllib.parse.unquote(folder))
+
+
 def clean_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -112,6 +138,9 @@ def clean_files(
         clean = clean_transactions(frame, relative_error, broadcast_bounds, bounds=usable)
         return clean.withColumn("run_id", F.lit(run_id)) if run_id else clean
 
+    before = None
+    if not run_id and storage.exists(spark, output_root):
+        before = _parts(spark, output_root, wanted).checkpoint()
     try:
         _write_clean(clean_of(subset), output_root, partition_cols)
     except Exception as error:  # one bad file must not block the others
@@ -123,6 +152,9 @@ def clean_files(
             except Exception as file_error:
                 failed[name] = str(file_error)[:1000]
 
+    if before is not None:
+        _empty_stale_outputs(spark, output_root, before, failed)
+
     extra = [T.StructField("run_id", T.StringType())] if run_id else []
     schema = _clean_schema_with(*extra)
     if storage.exists(spark, output_root):
@@ -131,7 +163,7 @@ def clean_files(
         written = spark.createDataFrame([], schema)
     if run_id:
         written = written.where(F.col("run_id") == run_id)
-    counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    counts = written.join(F.broadcast(wanted) if broadcast_bounds else wanted, "source_file", "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     failed_df = spark.createDataFrame([(k, v) for k, v in failed.items()], "source_file string, message string")
     status = (
         wanted.join(bounds.select("source_file", "n"), "source_file", "left")
@@ -188,13 +220,15 @@ def refresh_clean_corpus(
     full: bool = False,
     run_id: str | None = None,
     relative_error: float = 0.0,
+    files_per_commit: int = 200,
 ) -> DataFrame:
     """Incremental cleaning: only data files not cleaned since their last change.
 
     The run log at ``run_log_location`` (Parquet, appended to) decides what
-    is pending.  A 'running' entry is appended for each pending file before
-    work starts and an 'ok' or 'empty' entry after its output is written, so
-    a stopped run is resumed by the next one without redoing finished files.
+    is pending.  Files are cleaned in groups of about ``files_per_commit``: a
+    'running' entry is appended for each file before its group starts and an
+    'ok' or 'empty' entry after its output is written, so a stopped run is
+    resumed by the next one without redoing finished groups.  Times are in UTC.
     Output is ``output_root/source_file=<file>``, replaced per file only.
     ``full`` cleans every data file again.
     """
@@ -203,34 +237,41 @@ def refresh_clean_corpus(
     run_log = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_location)
     candidates = data_files(listing) if full else pending_batches(listing, run_log)
     pending = candidates.select("source_file").distinct().checkpoint()
-    if pending.isEmpty():
-        return spark.createDataFrame([], STATUS_SCHEMA)
-
-    started = datetime.datetime.now()
-    pending.select(
-        F.lit(run_id).alias("run_id"),
-        "source_file",
-        F.lit("running").alias("status"),
-        ntz_literal(started).alias("started_at"),
-        F.lit(None).cast("timestamp_ntz").alias("finished_at"),
-        F.lit(None).cast("string").alias("message"),
-    ).write.mode("append").parquet(run_log_location)
-
-    status = clean_files(spark, lines, pending, output_root, None, relative_error)
-    finished = datetime.datetime.now()
-    status.select(
-        F.lit(run_id).alias("run_id"),
-        "source_file",
-        "status",
-        ntz_literal(started).alias("started_at"),
-        F.when(F.col("status") != "failed", ntz_literal(finished)).alias("finished_at"),
-        "message",
-    ).write.mode("append").parquet(run_log_location)
+    groups = -(-pending.count() // files_per_commit)
+    result = spark.createDataFrame([], STATUS_SCHEMA)
+    for group in range(groups):
+        part = pending.where(F.pmod(F.xxhash64("source_file"), F.lit(groups)) == group)
+        result = result.unionByName(_refresh_group(spark, lines, part, run_log_location, output_root, run_id, relative_error))
+    return result
+
+
+def _refresh_group(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, run_log_location: str, output_root: str, run_id: str, relative_error: float
+) -> DataFrame:
+    """Clean the given files and log them before and after."""
+    started = _utc_now()
+
+    def entries(status: DataFrame, finished: datetime.datetime | None) -> DataFrame:
+        end = ntz_literal(finished) if finished else F.lit(None).cast("timestamp_ntz")
+        return status.select(
+            F.lit(run_id).alias("run_id"),
+            "source_file",
+            "status",
+            ntz_literal(started).alias("started_at"),
+            F.when(F.col("status") != "failed", end).alias("finished_at"),
+            "message",
+        )
+
+    running = files.select("source_file", F.lit("running").alias("status"), F.lit(None).cast("string").alias("message"))
+    entries(running, None).write.mode("append").parquet(run_log_location)
+    status = clean_files(spark, lines, files, output_root, None, relative_error)
+    entries(status, _utc_now()).write.mode("append").parquet(run_log_location)
     return status.select("source_file", "status", "rows_written")
 
 
-def _output_name(source_file: str) -> str:
-    stem = source_file[:-4] if source_file.endswith(".txt") else source_file
+def _output_name(source_file: str, names: set[str]) -> str:
+    """a.txt gives a.parquet, unless a file called a is delivered too; then it is a.txt.parquet."""
+    stem = source_file[:-4] if source_file.endswith(".txt") and source_file[:-4] not in names else source_file
     return f"{stem}.parquet"
 
 
@@ -246,7 +287,7 @@ def write_by_batch(spark: SparkSession, lines: DataFrame, target_root: str, rela
     shared_work_dir(spark)
     # File names come from one dictionary-encoded column, not from the clean rows.
     names = [r["source_file"] for r in lines.select("source_file").distinct().toLocalIterator()]
-    outputs = {name: os.path.join(target_root, _output_name(name)) for name in names}
+    outputs = {name: os.path.join(target_root, _output_name(name, set(names))) for name in names}
     existing = {name for name, path in outputs.items() if storage.exists(spark, path)}
 
     staging = os.path.join(target_root, f"_staging-{uuid.uuid4().hex[:12]}")
@@ -272,7 +313,7 @@ def write_by_batch(spark: SparkSession, lines: DataFrame, target_root: str, rela
 
     schema = T.StructType([f for f in CLEAN_SCHEMA.fields if f.name != "source_file"])
     held = spark.read.schema(schema).parquet(*[path for _, _, path in outcome])
-    folder = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"^(.*)/[^/]+$", 1)
+    folder = F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r"^(.*)/[^/]+$", 1)
     per_output = held.groupBy(folder.alias("output")).agg(F.count(F.lit(1)).alias("rows"))
     mapping = spark.createDataFrame(
         [(name, result, storage.qualify(spark, path)) for name, result, path in outcome],

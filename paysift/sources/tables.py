@@ -31,31 +31,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # Consecutive lines spread together when a coarse scan is spread over the cores.
 SPREAD_BLOCK_LINES = 8192
+SPREAD_CONF = "spark.paysift.spreadLines"
 
 
-def spread_if_coarse(df: DataFrame) -> DataFrame:
-    """Hash-spread blocks of lines over the cluster when the scan yields fewer tasks than cores.
+def spread_lines(df: DataFrame) -> DataFrame:
+    """Hash-spread blocks of consecutive lines over the cluster.
 
-    Typing lines is CPU-bound.  A line table written as a few large row
-    groups scans in a few tasks, leaving most cores idle; then rows are
-    hash-partitioned by (source_file, line_no div 8192).  Blocks of
-    consecutive lines stay together, so a hot file is split over many tasks
-    while each task holds blocks of only a few files, and writes partitioned
-    by file stay compact.  The key is deterministic, so retried tasks see the
-    same rows.  A corpus with at least one scan task per core is returned
-    unchanged, so large inputs never pay for this shuffle.
+    Typing lines is CPU-bound, and a line table written as a few huge row groups
+    scans in a few tasks.  Rows are dealt out by (source_file, line_no div 8192):
+    a hot file is split over many tasks, while writes partitioned by file stay
+    compact.  The key is deterministic, so retried tasks see the same rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    block = F.floor(F.col("line_no") / F.lit(SPREAD_BLOCK_LINES))
-    return df.repartition(2 * cores, F.col("source_file"), block)
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, "source_file", F.floor(F.col("line_no") / F.lit(SPREAD_BLOCK_LINES)))
 
 
-def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of delivered files: source_file, line_no, value."""
+def read_lines(spark: SparkSession, tables_dir: str, spread: bool | None = None) -> DataFrame:
+    """Lines of delivered files: source_file, line_no, value.
+
+    ``spread`` adds the shuffle of :func:`spread_lines`; unless given, the session
+    setting ``spark.paysift.spreadLines`` decides, which is off when missing.  The
+    plan never depends on the size of the table.
+    """
     lines = read_table(spark, tables_dir, "tx_lines").select("source_file", "line_no", "value")
-    return spread_if_coarse(lines)
+    if spread is None:
+        spread = (spark.conf.get(SPREAD_CONF, None) or "false").lower() == "true"
+    return spread_lines(lines) if spread else lines
 
 
 def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

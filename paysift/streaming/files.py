@@ -39,13 +39,18 @@ REPORT_COLUMNS = [
 ]
 
 
+# Spark skips files older than this against the newest one seen; its default is a week.
+MAX_FILE_AGE = "36500d"
+
+
 def landed_lines(spark: SparkSession, landing_root: str, pattern: str = DATA_GLOB, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming line table of the data files under ``landing_root``.
 
     Yields source_file (relative to the root), line_no (NULL: not needed by
-    the per-file jobs) and value.
+    the per-file jobs) and value.  Files are read whatever their age: a copy
+    that keeps an old modification time may land after newer files.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(f"{landing_root.rstrip('/')}/{pattern}")

@@ -147,3 +147,46 @@ def test_corpus_without_usable_files_writes_nothing(spark, workdir, lines):
     out = os.path.join(workdir, "clean")
     status = {r.source_file: (r.status, r.rows_written) for r in corpus.clean_corpus(spark, manifest, listing(spark), lines, out, "run-1").collect()}
     assert status == {"raw/f/2021-04-30.txt": ("empty", 0), "raw/f/2021-09-01.txt": ("missing", None)}
+
+
+def record(i, amount=50.0):
+    return f"{i},2021-03-02 10:00:00,{i},7,{amount},122400,1,0,0"
+
+
+def refresh(spark, workdir, files, changed, **options):
+    """Refresh over made-up files, each changed at the given time."""
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+    entries = [(name, name.rsplit("/", 1)[-1], 100, changed[name], False) for name in files]
+    schema = "path string, file_name string, length bigint, modification_time timestamp_ntz, is_dir boolean"
+    log = os.path.join(workdir, "log")
+    if not os.path.exists(log):
+        spark.createDataFrame([], corpus.RUN_LOG_SCHEMA).write.parquet(log)
+    out = corpus.refresh_clean_corpus(spark, spark.createDataFrame(entries, schema), lines, log, os.path.join(workdir, "out"), **options)
+    return {r.source_file: (r.status, r.rows_written) for r in out.collect()}
+
+
+def test_refresh_replaces_output_that_became_empty(spark, workdir):
+    old, new = datetime.datetime(2021, 5, 1), datetime.datetime(2100, 1, 1)
+    a, b, c = "raw/f/a.txt", "raw/f/b+c.txt", "raw/f/d.txt"
+    files = {a: [record(i) for i in range(5)], b: [record(i) for i in range(4)], c: [record(i) for i in range(3)]}
+    changed = dict.fromkeys(files, old)
+    assert refresh(spark, workdir, files, changed, files_per_commit=1) == {a: ("ok", 5), b: ("ok", 4), c: ("ok", 3)}
+    assert refresh(spark, workdir, files, changed) == {}
+    files[a], files[b] = [record(-999999)], ["id,when,who"]
+    status = refresh(spark, workdir, files, {a: new, b: new, c: old})
+    assert {k: v[1] for k, v in status.items()} == {a: 0, b: 0}
+    left = spark.read.parquet(os.path.join(workdir, "out")).groupBy("source_file").count().collect()
+    assert {r[0]: r[1] for r in left} == {c: 3}
+
+
+def test_outputs_of_odd_file_names(spark, workdir):
+    files = {"a+b.txt": 1, "x.txt": 2, "x": 3}
+    rows = [(name, i + 1, record(i)) for name, n in files.items() for i in range(n)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+    found = corpus.write_by_batch(spark, lines, os.path.join(workdir, "by-file")).collect()
+    assert {r.source_file: (r.outcome, r.rows) for r in found} == {name: ("written", n) for name, n in files.items()}
+
+
+def test_runs_in_one_second_have_different_stamps():
+    assert corpus.run_stamp() != corpus.run_stamp()

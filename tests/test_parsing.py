@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import lenient_double, lenient_int, strict_datetime
+from paysift.operators.common import floor_days
 
 INT_CASES = [
     ("12", 12),
@@ -86,3 +87,11 @@ def test_lenient_double(spark, ansi):
 
 def test_strict_datetime(spark, ansi):
     assert _typed(spark, DATETIME_CASES, strict_datetime) == [v for _, v in DATETIME_CASES]
+
+
+def test_extreme_offsets_and_leap_seconds(spark):
+    values = [-(2**63), 2**63 - 1, -1, 0, 86399, 86400, -86400, -86401, None]
+    rows = spark.createDataFrame([(v,) for v in values], "s bigint").select("s", floor_days(F.col("s")).alias("d")).collect()
+    assert [r.d for r in rows] == [v if v is None else v // 86400 for v in values]
+    times = spark.createDataFrame([("2021-03-01 23:59:60",), ("2021-03-01 23:59:59",)], "t string")
+    assert [r[0] is None for r in times.select(strict_datetime("t")).collect()] == [True, False]

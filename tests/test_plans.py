@@ -5,7 +5,7 @@ import os
 from paysift.operators import cleaning as ops
 from paysift.operators import raw
 from paysift.plans import cleaning, profiling
-from paysift.sources.tables import spread_if_coarse, table_path
+from paysift.sources.tables import read_lines, table_path
 
 
 def plan_text(df) -> str:
@@ -25,12 +25,10 @@ def test_bounds_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<source_file:string,value:string>" in plan
 
 
-def test_spread_only_for_coarse_scans(spark, data_root):
-    lines = spark.read.parquet(table_path(os.path.join(data_root, "sf0.001"), "tx_lines"))
-    assert lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread_if_coarse(lines).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
-    wide = lines.repartition(spark.sparkContext.defaultParallelism)
-    assert spread_if_coarse(wide) is wide
+def test_lines_are_spread_only_when_asked(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    assert "Exchange" not in plan_text(read_lines(spark, tables))
+    assert "Exchange" in plan_text(read_lines(spark, tables, spread=True))
 
 
 def test_per_file_and_overall_share_one_scan(spark, data_root):

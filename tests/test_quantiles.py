@@ -37,4 +37,4 @@ def test_sketch_quantiles_within_rank_error(spark):
     for row in long_quantiles(df, "g", "v", [0.05, 0.25, 0.5, 0.75, 0.95], 0.0001).collect():
         target = math.ceil(row.p * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == row.value]
-        assert ranks and min(abs(r - target) for r in ranks) <= 0.0001 * n + 1
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.0001 * n

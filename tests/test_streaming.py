@@ -59,3 +59,16 @@ def test_batch_limit_beyond_the_files_stops(spark, workdir):
     files.clean_file_stream(spark, root, out, ckpt, max_files_per_trigger=100, max_batches=5, pattern="raw/*/*.txt")
     lines = spark.read.parquet(write_lines_table(spark, os.path.join(workdir, "lines.parquet"), DELIVERY))
     assert files.read_clean_output(spark, out).count() == clean_transactions(lines).count()
+
+
+def test_old_files_that_land_late_are_read(spark, workdir):
+    root = os.path.join(workdir, "landing")
+    land(root)
+    out, ckpt = os.path.join(workdir, "clean"), os.path.join(workdir, "ckpt")
+    late = os.path.join(root, "raw", "f", "2020-01-01.txt")
+    files.clean_file_stream(spark, root, out, ckpt, pattern="raw/*/*.txt")
+    with open(late, "w") as fh:
+        fh.write("".join(line(i, 50) + "\n" for i in range(9000, 9005)))
+    os.utime(late, (1_500_000_000, 1_500_000_000))
+    files.clean_file_stream(spark, root, out, ckpt, pattern="raw/*/*.txt")
+    assert files.read_clean_output(spark, out).where("source_file like '%2020-01-01%'").count() == 5
