@@ -9,7 +9,12 @@ from paysift.session import fresh_location
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows read back from the shared folder, which cuts the lineage."""
+    """The rows read back from the shared folder, which cuts the lineage.
+
+    An aggregate joined on its own keys keeps its partitioning, and a key with a large
+    share of the other side's rows then stays in one task.  Written first, it is
+    shuffled or broadcast like any table, and adaptive execution can split that key.
+    """
     place = fresh_location(df.sparkSession, purpose)
     df.write.parquet(place)
     return df.sparkSession.read.parquet(place)

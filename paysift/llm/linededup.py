@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.llm.components import written
+
 _BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -36,6 +38,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where(F.col("documents") >= min_documents)
         .select("digest", F.lit(True).alias("shared"))
     )
+    shared = written(shared, "shared-lines")
     # Rows are told apart by id and text; equal rows have equal flags.
     row = [F.col(id_col).alias("__row_id"), F.xxhash64(text_col).alias("__row_hash")]
     flags = (
