@@ -64,8 +64,9 @@ def stitches(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS,
             if both or end == len(text):
                 break
             reach *= 2
-        if both:
-            cuts.append(min(both))
+        if not both:  # none up to the end of the text
+            break
+        cuts.append(min(both))
     return [*cuts, len(text)]
 
 
