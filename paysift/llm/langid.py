@@ -72,7 +72,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
 def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
     """Language and margin: the share of bytes saved against the second best dictionary."""
     data = letters(text).encode()
-    if not data or not dictionaries:
+    if not any(map(str.isalpha, text or "")) or not data or not dictionaries:
         return UNKNOWN, 0.0
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = [sum(len(c.compress(b)) for b in blocks) for c in _compressors(dictionaries)]
