@@ -1,11 +1,16 @@
-"""Run a named job over a table directory.
+"""Run a named job over a table directory, or the scheduled cleaning of delivered text files.
 
     python -m paysift list
     python -m paysift run clean_transactions /data/tables --show 20
     python -m paysift run corpus_quality_report /data/tables --output /data/reports/quality
+    python -m paysift refresh /data/landing --run-log /data/run_log --output /data/clean
 
 Writing jobs put their own output under ``spark.checkpoint.dir`` and print
 their status table.  ``--output`` writes a job's result as Parquet.
+
+``refresh`` cleans the text files that changed since their last successful run, as
+the run log tells, and prints their status; ``--full`` cleans every file again.
+It fails if a file failed, so that a scheduler notices; the next run retries it.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from paysift.plans import cleaning, inventory, modeling, profiling, reports, writing
+from paysift.plans import cleaning, corpus, inventory, modeling, profiling, reports, writing
 from paysift.session import build_session
 
 MODULES = [cleaning, profiling, inventory, reports, writing, modeling]
@@ -45,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--output", help="write the result as Parquet here")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
+    refresh = sub.add_parser("refresh", help="clean new and changed text files")
+    refresh.add_argument("landing", help="folder of delivered text files")
+    refresh.add_argument("--run-log", required=True, help="Parquet folder that remembers earlier runs")
+    refresh.add_argument("--output", required=True, help="folder of the clean dataset")
+    refresh.add_argument("--full", action="store_true", help="clean every file again")
+    refresh.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -53,6 +64,12 @@ def main(argv: list[str] | None = None) -> int:
             doc = (registry[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
+    if args.command == "refresh":
+        spark = build_session("paysift-refresh", master=args.master)
+        status = corpus.refresh_from_text(spark, args.landing, args.run_log, args.output, args.full)
+        found = status.groupBy("status").count().collect()
+        status.orderBy("source_file").show(1000, truncate=False)
+        return int(any(r["status"] == "failed" for r in found))
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m paysift list'")
     spark = build_session(f"paysift-{args.job}", master=args.master)

@@ -27,6 +27,7 @@ from paysift.plans.cleaning import MAX_BROADCAST_FILES
 from paysift.schema import CLEAN_SCHEMA
 from paysift.session import shared_work_dir
 from paysift.sources import storage
+from paysift.sources.text import read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -245,6 +246,38 @@ def refresh_clean_corpus(
     return result
 
 
+def refresh_from_text(
+    spark: SparkSession,
+    landing: str,
+    run_log_location: str,
+    output_root: str,
+    full: bool = False,
+    run_id: str | None = None,
+    relative_error: float = 0.0,
+    files_per_commit: int = 200,
+) -> DataFrame:
+    """As :func:`refresh_clean_corpus`, reading the delivered text files under ``landing`` themselves.
+
+    A run log is started if there is none.  Only pending files are read, each with
+    its own group; the list of their names is all that passes through Python.
+    """
+    run_id = run_id or run_stamp()
+    shared_work_dir(spark)
+    if not storage.exists(spark, run_log_location):
+        spark.createDataFrame([], RUN_LOG_SCHEMA).write.parquet(run_log_location)
+    listing = storage.list_storage(spark, landing)
+    run_log = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_location)
+    candidates = data_files(listing) if full else pending_batches(listing, run_log)
+    names = [r["source_file"] for r in candidates.select("source_file").distinct().orderBy("source_file").toLocalIterator()]
+    result = spark.createDataFrame([], STATUS_SCHEMA)
+    for start in range(0, len(names), files_per_commit):
+        group = names[start : start + files_per_commit]
+        lines = read_text_lines(spark, [os.path.join(landing, name) for name in group], landing)
+        files = spark.createDataFrame([(name,) for name in group], "source_file string")
+        result = result.unionByName(_refresh_group(spark, lines, files, run_log_location, output_root, run_id, relative_error))
+    return result
+
+
 def _refresh_group(
     spark: SparkSession, lines: DataFrame, files: DataFrame, run_log_location: str, output_root: str, run_id: str, relative_error: float
 ) -> DataFrame:

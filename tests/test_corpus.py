@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.__main__ import main
 from paysift.operators.cleaning import clean_transactions
 from paysift.plans import corpus, transfer
 from paysift.sources import storage
@@ -190,3 +191,28 @@ def test_outputs_of_odd_file_names(spark, workdir):
 
 def test_runs_in_one_second_have_different_stamps():
     assert corpus.run_stamp() != corpus.run_stamp()
+
+
+def test_scheduled_command_continues_from_its_last_run(spark, workdir):
+    landing, log, out = (os.path.join(workdir, name) for name in ("landing", "log", "out"))
+    os.makedirs(os.path.join(landing, "raw/f"))
+
+    def deliver(name, n):
+        with open(os.path.join(landing, name), "w") as file:
+            file.write("# made-up header\n" + "".join(record(i) + "\n" for i in range(n)))
+
+    def run(*options):
+        assert main(["refresh", landing, "--run-log", log, "--output", out, *options]) == 0
+        rows = {r[0]: r[1] for r in spark.read.parquet(out).groupBy("source_file").count().collect()}
+        finished = spark.read.parquet(log).where("status in ('ok', 'empty')").count()
+        return rows, finished
+
+    deliver("raw/f/a+1.txt", 3)
+    deliver("raw/f/b.txt", 2)
+    expected = {"raw/f/a+1.txt": 3, "raw/f/b.txt": 2}
+    assert run() == (expected, 2)
+    assert run() == (expected, 2)
+    deliver("raw/f/c.txt", 4)
+    expected["raw/f/c.txt"] = 4
+    assert run() == (expected, 3)
+    assert run("--full") == (expected, 6)
