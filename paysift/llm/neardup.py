@@ -233,12 +233,13 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, min_similarity: float)
     signed = add_text_columns(texts, "text", "one long, two long, bands array<long>", _sign)
     signed = written(signed.select("id", "u", "v", "one", "two", "bands", F.monotonically_increasing_id().alias("row")), "signatures")
     worded = signed.where(F.size("bands") > 0)
-    distinct = worded.groupBy("one", "two").agg(F.min("row").alias("row"))
+    # Aggregates are written before they are joined on their keys, so that a large group is not joined in one task.
+    distinct = written(worded.groupBy("one", "two").agg(F.min("row").alias("row")), "distinct")
     members = written(
         worded.join(distinct.select("row"), "row").select("row", F.posexplode("bands").alias("band", "value")), "buckets"
     )
     crowded = members.groupBy("band", "value").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    members = written(members.join(crowded.select("band", "value"), ["band", "value"]), "candidates")
+    members = written(members.join(written(crowded.select("band", "value"), "crowded"), ["band", "value"]), "candidates")
     heads = members.groupBy("band", "value", F.pmod(F.xxhash64("row"), F.lit(HEADS)).alias("slot")).agg(F.min("row").alias("head"))
 
     needed = signed.select("row", "u", "v").join(members.select("row").distinct(), "row")
@@ -247,7 +248,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, min_similarity: float)
     counted = written(counted.select("row", "hashes", "counts"), "shingles")
 
     to_head = written(
-        members.join(heads, ["band", "value"]).where("head <> row").select(F.least("head", "row").alias("a"), F.greatest("head", "row").alias("b")).distinct(),
+        members.join(written(heads, "heads"), ["band", "value"]).where("head <> row").select(F.least("head", "row").alias("a"), F.greatest("head", "row").alias("b")).distinct(),
         "pairs",
     )
     links = written(_verify(to_head, counted, min_similarity), "links")
@@ -264,7 +265,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, min_similarity: float)
     )
     block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
     blocks = (
-        placed.join(mixed, ["band", "value"])
+        placed.join(written(mixed, "mixed"), ["band", "value"])
         .select("band", "value", "row", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .join(counted, "row")
         .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
@@ -278,6 +279,6 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, min_similarity: float)
     placed = signed.where(F.size("bands") > 0).join(texts_of, ["one", "two"]).select("id", "u", "v", "row", "component")
     placed = written(placed.unionByName(signed.where(F.size("bands") == 0).select("id", "u", "v", "row", F.col("row").alias("component"))), "classes")
     best = placed.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("best"), F.count(F.lit(1)).alias("class_size"))
-    return placed.join(best, "component").select(
+    return placed.join(written(best, "best"), "component").select(
         "id", "u", "v", F.col("best.id").alias("class_id"), "class_size", (F.col("row") == F.col("best.row")).alias("kept")
     )

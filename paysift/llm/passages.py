@@ -127,9 +127,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     small = shared.count() <= MAX_BROADCAST_HALVES
     repeated = written(halves.join(F.broadcast(shared) if small else shared, "half"), "repeated")
 
-    earliest = repeated.groupBy("half", "around").agg(F.min("id").alias("first"))
+    # The aggregates are written before they are joined, so that a passage of very many documents is not joined in one task.
+    earliest = written(repeated.groupBy("half", "around").agg(F.min("id").alias("first")), "earliest")
     several = earliest.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("half", F.lit(True).alias("open"))
-    judged = repeated.join(earliest.join(several, "half", "left"), ["half", "around"])
+    known = written(earliest.join(written(several, "open"), "half", "left"), "known")
+    judged = repeated.join(known, ["half", "around"])
     judged = written(judged.select("id", "key", "at", (F.col("first") < F.col("id")).alias("settled"), "open").where("settled or open"), "judged")
 
     spots = judged.where("not settled").groupBy("id", "key").agg(F.collect_set("at").alias("spots"))
@@ -140,7 +142,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     windows = written(windows, "windows")
     earlier = windows.groupBy("one", "two").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("one", "two", "low")
-    found = windows.join(earlier, ["one", "two"]).where("low < id").select("id", "key", "start", (F.col("start") + length).alias("stop"))
+    found = windows.join(written(earlier, "earlier"), ["one", "two"]).where("low < id").select("id", "key", "start", (F.col("start") + length).alias("stop"))
     settled = judged.where("settled").select(
         "id", "key", F.greatest(F.lit(0), F.col("at") + (length // 2 - length)).alias("start"), (F.col("at") + length).alias("stop")
     )
