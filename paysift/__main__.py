@@ -21,10 +21,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from paysift.plans import cleaning, corpus, inventory, modeling, profiling, reports, writing
+from paysift.plans import alerts, cleaning, corpus, inventory, modeling, profiling, reports, writing
 from paysift.session import build_session
 
-MODULES = [cleaning, profiling, inventory, reports, writing, modeling]
+MODULES = [cleaning, profiling, inventory, reports, writing, modeling, alerts]
 
 
 def jobs() -> dict:

@@ -75,10 +75,9 @@ def type_clean_fields(raw: DataFrame) -> DataFrame:
 def trim_bounds(
     typed: DataFrame,
     relative_error: float = 0.0,
-    lower_p: float = LOWER_P,
-    upper_p: float = UPPER_P,
+    points: dict[str, float] | None = None,
 ) -> DataFrame:
-    """Per-file bounds: source_file, n, lower, upper.
+    """Per-file bounds: source_file, n, lower, upper, or the named points (name: probability) instead.
 
     ``typed`` has source_file, blank_terminal and tx_amount.  Every file with
     a row gets a bounds row; amounts of blank-terminal rows are left out, and
@@ -87,7 +86,8 @@ def trim_bounds(
     amounts = typed.select(
         "source_file", F.when(~F.col("blank_terminal"), F.col("tx_amount")).alias("amount")
     )
-    return group_quantiles(amounts, "source_file", "amount", [lower_p, upper_p], ["lower", "upper"], relative_error)
+    points = points or {"lower": LOWER_P, "upper": UPPER_P}
+    return group_quantiles(amounts, "source_file", "amount", list(points.values()), list(points), relative_error)
 
 
 def amount_trim_bounds(raw: DataFrame, relative_error: float = 0.0) -> DataFrame:
@@ -109,9 +109,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return type_for_cleaning(split, ["source_file", "line_no", "value", "is_record"])
 
 
-def line_bounds(lines: DataFrame, relative_error: float = 0.0) -> DataFrame:
-    """Trim bounds of every file with record lines: source_file, n, lower, upper."""
-    return trim_bounds(typed_lines(lines).where(F.col("is_record")), relative_error)
+def line_bounds(lines: DataFrame, relative_error: float = 0.0, points: dict[str, float] | None = None) -> DataFrame:
+    """Trim bounds of every file with record lines, as :func:`trim_bounds` gives them."""
+    return trim_bounds(typed_lines(lines).where(F.col("is_record")), relative_error, points)
 
 
 def classify_lines(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import cleaning, raw
+from paysift.operators import cleaning, drift, raw
 from paysift.operators.quantiles import long_quantiles
 from paysift.session import fresh_location
 from paysift.sources.tables import read_lines, read_listing
@@ -68,6 +68,11 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
 
 
+def trim_point_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of each fraud scenario that cleaning keeps, for upper trim points from 90% to 100%."""
+    return drift.trim_point_tradeoff(read_lines(spark, tables_dir), broadcast_bounds=bounds_fit_broadcast(spark, tables_dir))
+
+
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected line with the first rule that rejected it, written as a quarantine table."""
     place = fresh_location(spark, "quarantine")

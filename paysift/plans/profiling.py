@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import distributions, profiling, quality, raw, sampling
+from paysift.operators import distributions, drift, profiling, quality, raw, sampling
+from paysift.session import fresh_location
 from paysift.sources.tables import read_lines
 
 
@@ -204,3 +205,10 @@ def profile_raw_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered again by a later file with the same text."""
     return quality.resent_records(read_lines(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each file's customers, terminals, amounts and scenarios are from those of the file before it."""
+    place = fresh_location(spark, "value-counts")
+    drift.value_counts_by_file(_analysis(spark, tables_dir)).write.parquet(place)
+    return drift.delivery_drift(spark.read.parquet(place))
