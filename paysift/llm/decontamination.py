@@ -2,25 +2,30 @@
 
 Every run of ten words of every benchmark item goes into a hash set that each
 task holds; documents are scanned once, window by window, without a shuffle.  A
-hash hit counts only when the words themselves are equal.
+hash hit counts only when the words themselves are equal.  A benchmark too large
+for that is taken in parts, with one scan for each, whose hits are merged.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.arrowmap import add_text_columns, keep_texts
+from paysift.llm.components import written
 from paysift.llm.wordhash import PLAIN_WORDS, Words, text_slices
 
-#: Largest benchmark, in bytes of text, whose windows are held by every task.
+#: Most text of a benchmark, in bytes, whose windows every task holds at a time.
 MAX_BENCHMARK_BYTES = 64 << 20
+COLUMNS = "n_words long, n_hit long, items array<string>"
+KEY = "_document_key"
 
 
 def _phrase(words: Words, lowered: bytes, at: int, length: int) -> bytes:
@@ -42,19 +47,33 @@ def benchmark_windows(items: list[tuple[str, str]], length: int) -> dict[int, tu
     return {n: (np.array(sorted(h), dtype=np.uint64), {k: sorted(v, key=str) for k, v in phrases[n].items()}) for n, h in hashes.items()}
 
 
-def _scanner(benchmark: DataFrame, item_id: str, item_text: str, length: int, max_benchmark_bytes: int) -> Callable[[pa.Array], list[pa.Array]]:
-    """Function of a batch of texts that gives their n_words, n_hit and items."""
+def _items(benchmark: DataFrame, item_id: str, item_text: str) -> tuple[DataFrame, int]:
+    """Ids and texts of the items, and the bytes of all texts."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {max_benchmark_bytes}; check it in parts")
-    windows = benchmark_windows([(r.id, r.text) for r in items.toLocalIterator()], length) if size else {}
-    shared = benchmark.sparkSession.sparkContext.broadcast(windows)
+    return items, items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _shared(items: DataFrame, length: int, max_bytes: int) -> Iterator[Broadcast]:
+    """The windows of one part of the items after another; a part has at most max_bytes of text, or a single item."""
+    context, part, size = items.sparkSession.sparkContext, [], 0
+    for r in items.toLocalIterator():
+        more = len(r.text.encode())
+        if part and size + more > max_bytes:
+            yield context.broadcast(benchmark_windows(part, length))
+            part, size = [], 0
+        part.append((r.id, r.text))
+        size += more
+    yield context.broadcast(benchmark_windows(part, length))
+
+
+def _scanner(shared: Broadcast) -> Callable[[pa.Array], list[pa.Array]]:
+    """Function of a batch of texts that gives their n_words, n_hit and items, and the places of the words hit."""
 
     def scan(texts: pa.Array) -> list[pa.Array]:
         n_words = np.zeros(len(texts), dtype=np.int64)
         n_hit = np.zeros(len(texts), dtype=np.int64)
         found: list[list[str]] = [[] for _ in range(len(texts))]
+        places = [np.zeros(0, dtype=np.int64)]
         for row, data, offsets in text_slices(texts):
             words = Words(data, offsets, PLAIN_WORDS)
             documents = len(offsets) - 1
@@ -69,13 +88,28 @@ def _scanner(benchmark: DataFrame, item_id: str, item_text: str, length: int, ma
                         hit[i : i + size] = True
                         seen[row + words.doc[i]].update(names)
             np.add.at(n_hit, row + words.doc[hit], 1)
+            places.append(np.flatnonzero(hit) - np.asarray(words.first)[words.doc[hit]])
             for d, names in seen.items():
                 found[d] = sorted(n for n in names if n is not None)
-        return [pa.array(n_words), pa.array(n_hit), pa.array(found, type=pa.list_(pa.string()))]
+        ends = np.concatenate([[0], np.cumsum(n_hit)]).astype(np.int32)
+        listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int64)))
+        return [pa.array(n_words), pa.array(n_hit), pa.array(found, type=pa.list_(pa.string())), listed]
 
     return scan
 
 
+def _scan_by_parts(docs: DataFrame, text_col: str, items: DataFrame, length: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with a key, and the key, items and places of every document that a part of the benchmark hits."""
+    keyed = written(docs.withColumn(KEY, F.monotonically_increasing_id()), "documents")
+    texts, hits = keyed.select(KEY, F.col(text_col).alias("text")), None
+    for shared in _shared(items, length, max_bytes):
+        marked = add_text_columns(texts, "text", f"{COLUMNS}, places array<long>", _scanner(shared))
+        found = written(marked.where("n_hit > 0").select(KEY, "items", "places"), "hits")
+        shared.destroy()
+        hits = found if hits is None else hits.unionByName(found)
+    return keyed, hits
+
+
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
     length: int = 10, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
@@ -88,10 +122,18 @@ def mark_contamination(
     occurrence of a window, and items lists, sorted as strings, the ids of items
     with a window in the document.  Null texts have no words; items with a null id
     count as hits but are not listed.  An empty benchmark hits nothing.  A benchmark
-    larger than max_benchmark_bytes is refused: check it in several parts.
+    larger than max_benchmark_bytes takes one scan for each part of that size, at once.
     """
-    scan = _scanner(benchmark, item_id, item_text, length, max_benchmark_bytes)
-    return add_text_columns(docs, text_col, "n_words long, n_hit long, items array<string>", scan)
+    items, size = _items(benchmark, item_id, item_text)
+    if size <= max_benchmark_bytes:
+        scan = _scanner(next(_shared(items, length, max_benchmark_bytes)))
+        return add_text_columns(docs, text_col, COLUMNS, lambda texts: scan(texts)[:3])
+    keyed, hits = _scan_by_parts(docs, text_col, items, length, max_benchmark_bytes)
+    scan = _scanner(docs.sparkSession.sparkContext.broadcast({}))
+    merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
+    every = hits.groupBy(KEY).agg(F.struct(merged("items").alias("items"), F.size(merged("places")).cast("long").alias("n_hit")).alias("_document_hits"))
+    table = add_text_columns(keyed, text_col, COLUMNS, lambda texts: scan(texts)[:3]).join(every, KEY, "left")
+    return table.withColumns({c: F.coalesce(F.col("_document_hits")[c], F.col(c)) for c in ("n_hit", "items")}).drop(KEY, "_document_hits")
 
 
 def drop_contaminated(
@@ -99,5 +141,9 @@ def drop_contaminated(
     length: int = 10, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The documents, with their columns, in which no window of the benchmark occurs."""
-    scan = _scanner(benchmark, item_id, item_text, length, max_benchmark_bytes)
+    items, size = _items(benchmark, item_id, item_text)
+    if size > max_benchmark_bytes:
+        keyed, hits = _scan_by_parts(docs, text_col, items, length, max_benchmark_bytes)
+        return keyed.join(hits, KEY, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    scan = _scanner(next(_shared(items, length, max_benchmark_bytes)))
     return keep_texts(docs, text_col, lambda texts: pc.equal(scan(texts)[1], 0))

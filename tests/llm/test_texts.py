@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 from paysift.llm import bpe
-from paysift.llm.decontamination import drop_contaminated, mark_contamination
+from paysift.llm.decontamination import MAX_BENCHMARK_BYTES, drop_contaminated, mark_contamination
 from paysift.llm.exactdedup import exact_duplicates
 from paysift.llm.linededup import drop_common_lines
 from paysift.llm.passages import drop_repeated_passages
@@ -118,15 +118,14 @@ def test_benchmark_windows(spark, docs, rows, empty):
                     hit |= set(range(s, s + size))
                     names |= windows[tuple(ws[s : s + size])]
         expected[i] = (len(ws), len(hit), sorted(names))
-    found = mark_contamination(docs, benchmark)
-    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == expected
-    clean = drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
+    for limit in (MAX_BENCHMARK_BYTES, 250):  # at once, and in parts
+        found = mark_contamination(docs, benchmark, max_benchmark_bytes=limit)
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == expected
+        clean = drop_contaminated(docs, benchmark, max_benchmark_bytes=limit)
+        assert clean.columns == docs.columns
+        assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
     assert mark_contamination(empty, benchmark).count() == 0
     assert mark_contamination(docs, benchmark.where("false")).where("n_hit > 0").count() == 0
-    with pytest.raises(ValueError):
-        mark_contamination(docs, benchmark, max_benchmark_bytes=10)
 
 
 @pytest.fixture(scope="module")
