@@ -1,7 +1,7 @@
-"""The operators applied to a folder of Parquet tables: documents, benchmark, labels and pages.
+"""The operators applied to a folder of Parquet tables: documents, benchmark, labels, pages and embeddings.
 
 Each function takes (spark, tables_dir) and returns one row per document or page
-with its decision; texts appear as lengths and SHA-256 digests.
+with its decision, or per vector and component; texts appear as lengths and SHA-256 digests.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from paysift.llm.exactdedup import exact_duplicates
 from paysift.llm.langid import identify_languages, learn_dictionaries
 from paysift.llm.linededup import drop_common_lines
 from paysift.llm.neardup import near_duplicates
+from paysift.llm.ngramjoin import similar_texts
 from paysift.llm.passages import drop_repeated_passages
 from paysift.llm.pii import BASE, find_personal_data
 from paysift.llm.quality import learn_quality, score_quality
 from paysift.llm.urlfilter import judge_urls
+from paysift.llm.whitening import whiten
 from paysift.sources.tables import read_table
 
 #: Host, path prefix and verdict of the URL rules.
@@ -117,3 +119,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *[count(kind) for kind in BASE], F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, with entries in steps of a 64th."""
+    white = whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), components=16, scale=64, offset=1_000_000)
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of three-word shingles of every document, and the group that it forms with documents sharing 90% of them."""
+    return similar_texts(_documents(spark, tables_dir), length=3, min_percent=90)
