@@ -4,8 +4,8 @@ All files of a run are cleaned by one Spark job: the bounds aggregation and
 the write each read the line table once.  Bounds (one row per file) are
 checkpointed to the shared working folder, so the status report and the
 write use the same bounds without recomputing them and survive executor
-loss.  If the combined write fails, each file is retried on its own so that
-one bad file does not block the rest.
+loss.  If a combined job fails, its files are halved until the bad ones stand
+alone, so that they do not block the rest.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import logging
 import os
 import urllib.parse
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,20 +75,58 @@ def _write_clean(clean: DataFrame, output_root: str, partition_cols: list[str])
     )
 
 
-def _parts(spark: SparkSession, output_root: str, files: DataFrame) -> DataFrame:
-    """The Parquet files that hold the output of the given source files."""
-    held = spark.read.schema(_clean_schema_with()).parquet(output_root)
-    return held.select("source_file", F.col("_metadata.file_path").alias("part")).distinct().join(files, "source_file", "left_semi")
+def in_halves(files: DataFrame, work: Callable[[list[str] | None], None]) -> dict[str, str]:
+    """Do the work for all files at once (None) or, where that fails, for halves of them; returns the error of each file that fails alone.
+
+    One bad file among n costs about 2 log2(n) more jobs over ever fewer files.  Names
+    only pass through Python after a failure.
+    """
+    try:
+        work(None)
+        return {}
+    except Exception as error:
+        log.warning("combined job failed, trying halves of its files: %s", error)
+    failed: dict[str, str] = {}
+    names = [r["source_file"] for r in files.select("source_file").distinct().orderBy("source_file").toLocalIterator()]
+    groups = [names[: len(names) // 2], names[len(names) // 2 :]]
+    while groups:
+        group = groups.pop()
+        if not group:
+            continue
+        try:
+            work(group)
+        except Exception as error:
+            if len(group) == 1:
+                failed[group[0]] = str(error)[:1000]
+            else:
+                groups += [group[: len(group) // 2], group[len(group) // 2 :]]
+    return failed
+
+
+def of_files(lines: DataFrame) -> Callable[[list[str] | None], DataFrame]:
+    """A line table as a function from file names to their lines; None gives all.
+
+    Names are a filter, not a join, so that it reaches the scan and no line of another file is evaluated.
+    """
+    return lambda names: lines if names is None else lines.where(F.col("source_file").isin(names))
 
 
-def _empty_stale_outputs(spark: SparkSession, output_root: str, before: DataFrame, failed: dict[str, str]) -> None:
+def held_output(spark: SparkSession, output_root: str, run_id: str | None, names: list[str]) -> DataFrame:
+    """Clean rows written under a run stamp or, without one, for the named files; no other partition is read."""
+    schema = _clean_schema_with(*([T.StructField("run_id", T.StringType())] if run_id else []))
+    if not storage.exists(spark, output_root):
+        return spark.createDataFrame([], schema).withColumn("part", F.lit(None).cast("string"))
+    held = spark.read.schema(schema).parquet(output_root).withColumn("part", F.col("_metadata.file_path"))
+    return held.where(F.col("run_id") == run_id if run_id else F.col("source_file").isin(names))
+
+
+def _empty_stale_outputs(spark: SparkSession, left: DataFrame, failed: dict[str, str]) -> None:
     """Replace with no rows what an earlier run wrote for files that have no clean rows now.
 
-    A partitioned write cannot replace a partition by nothing, so parts that were
-    there before the write and still are belong to such files, or to failed ones,
-    which keep their earlier output.
+    A partitioned write cannot replace a partition by nothing, so parts (source_file,
+    part) that were there before the write and still are belong to such files, or to
+    failed ones, which keep their earlier output.
     """
-    left = _parts(spark, output_root, before.select("source_file").distinct()).join(before, ["source_file", "part"], "left_semi")
     nothing = spark.createDataFrame([], T.StructType([f for f in CLEAN_SCHEMA.fields if f.name != "source_file"]))
     folders = {(r["source_file"], r["part"].rsplit("/", 1)[0]) for r in left.toLocalIterator()}
     for name, folder in sorted(folders):
@@ -97,7 +136,7 @@ def _empty_stale_outputs(spark: SparkSession, output_root: str, before: DataFram
 
 def clean_files(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | Callable[[list[str] | None], DataFrame],
     files: DataFrame,
     output_root: str,
     run_id: str | None = None,
@@ -105,67 +144,45 @@ def clean_files(
 ) -> DataFrame:
     """Clean the delivered files listed in ``files`` (column source_file) and write them.
 
+    ``lines`` is a line table, or a function that gives the lines of a list of files.
     Output is Parquet under ``output_root`` partitioned by source_file, and
     by run_id first when ``run_id`` is given; only the partitions written are
-    replaced.  Returns source_file, status ('ok', 'empty' or 'failed') and
-    rows_written for every listed file.
+    replaced, and no other file's output is read.  Without a run_id, ``files`` should
+    be a group whose names fit in a filter.  Returns source_file, status ('ok', 'empty'
+    or 'failed'), rows_written and message for every listed file.
     """
     shared_work_dir(spark)
     wanted = files.select("source_file").distinct().checkpoint()
-    subset = lines.join(F.broadcast(wanted), "source_file", "left_semi")
-    failed: dict[str, str] = {}
-    try:
-        bounds = line_bounds(subset, relative_error).checkpoint()
-    except Exception as error:  # find the file that breaks the bounds pass
-        log.warning("combined bounds failed, retrying file by file: %s", error)
-        parts = []
-        for row in wanted.toLocalIterator():
-            name = row["source_file"]
-            try:
-                parts.append(line_bounds(subset.where(F.col("source_file") == name), relative_error).checkpoint())
-            except Exception as file_error:
-                failed[name] = str(file_error)[:1000]
-        bounds = parts[0] if parts else line_bounds(subset.limit(0), relative_error)
-        for part in parts[1:]:
-            bounds = bounds.unionByName(part)
-        bounds = bounds.checkpoint()
-        subset = subset.join(F.broadcast(bounds.select("source_file")), "source_file", "left_semi")
+    few = wanted.count() <= MAX_BROADCAST_FILES
+    lines_of = lines if callable(lines) else of_files(lines.join(F.broadcast(wanted) if few else wanted, "source_file", "left_semi"))
+    names = [] if run_id else [r["source_file"] for r in wanted.toLocalIterator()]
+
+    parts: list[DataFrame] = []
+    failed = in_halves(wanted, lambda group: parts.append(line_bounds(lines_of(group), relative_error).checkpoint()))
+    bounds = spark.createDataFrame([], "source_file string, n bigint, lower double, upper double")
+    for part in parts:
+        bounds = bounds.unionByName(part)
+    bounds = bounds.checkpoint() if len(parts) > 1 else bounds
     usable = bounds.where(F.col("n") > 0)
-    broadcast_bounds = wanted.count() <= MAX_BROADCAST_FILES
-
-    partition_cols = (["run_id"] if run_id else []) + ["source_file"]
-
-    def clean_of(frame: DataFrame) -> DataFrame:
-        clean = clean_transactions(frame, relative_error, broadcast_bounds, bounds=usable)
-        return clean.withColumn("run_id", F.lit(run_id)) if run_id else clean
-
-    before = None
-    if not run_id and storage.exists(spark, output_root):
-        before = _parts(spark, output_root, wanted).checkpoint()
-    try:
-        _write_clean(clean_of(subset), output_root, partition_cols)
-    except Exception as error:  # one bad file must not block the others
-        log.warning("combined write failed, retrying file by file: %s", error)
-        for row in usable.select("source_file").toLocalIterator():
-            name = row["source_file"]
-            try:
-                _write_clean(clean_of(subset.where(F.col("source_file") == name)), output_root, partition_cols)
-            except Exception as file_error:
-                failed[name] = str(file_error)[:1000]
 
+    def write(group: list[str] | None) -> None:
+        if group is None and failed:
+            group = [r["source_file"] for r in usable.select("source_file").toLocalIterator()]
+        if group == []:
+            return
+        clean = clean_transactions(lines_of(group), relative_error, few, bounds=usable)
+        clean = clean.withColumn("run_id", F.lit(run_id)) if run_id else clean
+        _write_clean(clean, output_root, (["run_id"] if run_id else []) + ["source_file"])
+
+    before = None if run_id else held_output(spark, output_root, None, names).select("source_file", "part").distinct().checkpoint()
+    failed |= in_halves(usable, write)
     if before is not None:
-        _empty_stale_outputs(spark, output_root, before, failed)
-
-    extra = [T.StructField("run_id", T.StringType())] if run_id else []
-    schema = _clean_schema_with(*extra)
-    if storage.exists(spark, output_root):
-        written = spark.read.schema(schema).parquet(output_root)
-    else:
-        written = spark.createDataFrame([], schema)
-    if run_id:
-        written = written.where(F.col("run_id") == run_id)
-    counts = written.join(F.broadcast(wanted) if broadcast_bounds else wanted, "source_file", "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    failed_df = spark.createDataFrame([(k, v) for k, v in failed.items()], "source_file string, message string")
+        now = held_output(spark, output_root, None, names).select("source_file", "part").distinct()
+        _empty_stale_outputs(spark, now.join(before, ["source_file", "part"], "left_semi"), failed)
+
+    written = held_output(spark, output_root, run_id, names)
+    counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    failed_df = spark.createDataFrame(list(failed.items()), "source_file string, message string")
     status = (
         wanted.join(bounds.select("source_file", "n"), "source_file", "left")
         .join(counts, "source_file", "left")
@@ -260,6 +277,10 @@ def refresh_from_text(
 
     A run log is started if there is none.  Only pending files are read, each with
     its own group; the list of their names is all that passes through Python.
+
+    A file that cannot be read, that vanishes or that changes while it is cleaned is
+    'failed', which does not finish it: the next run takes it again.  The same holds for
+    names that begin with _ or a dot, which Spark never reads.  Other files are not affected.
     """
     run_id = run_id or run_stamp()
     shared_work_dir(spark)
@@ -272,14 +293,42 @@ def refresh_from_text(
     result = spark.createDataFrame([], STATUS_SCHEMA)
     for start in range(0, len(names), files_per_commit):
         group = names[start : start + files_per_commit]
-        lines = read_text_lines(spark, [os.path.join(landing, name) for name in group], landing)
-        files = spark.createDataFrame([(name,) for name in group], "source_file string")
-        result = result.unionByName(_refresh_group(spark, lines, files, run_log_location, output_root, run_id, relative_error))
+        result = result.unionByName(_refresh_group(spark, _Landed(spark, landing, group), None, run_log_location, output_root, run_id, relative_error))
     return result
 
 
+class _Landed:
+    """A group of delivered text files, with their state when the work on them began."""
+
+    def __init__(self, spark: SparkSession, landing: str, names: list[str]):
+        self.spark, self.landing, self.names = spark, landing, names
+        self.state = storage.file_states(spark, {name: os.path.join(landing, name) for name in names})
+
+    def lines(self, names: list[str] | None) -> DataFrame:
+        there = [name for name in (self.names if names is None else names) if self.state[name]]
+        if not there:
+            raise FileNotFoundError(f"no longer there: {names}")
+        return read_text_lines(self.spark, [os.path.join(self.landing, name) for name in there], self.landing)
+
+    def doubts(self, status: DataFrame) -> dict[str, str]:
+        """Why files that seem finished are not: gone or changed since, or with content of which no line was read."""
+        now = storage.file_states(self.spark, {name: os.path.join(self.landing, name) for name in self.names})
+        found = {name: "it was no longer there" for name in self.names if not self.state[name]}
+        found |= {name: "it changed while it was cleaned" for name in self.names if now[name] and now[name] != self.state[name] and name not in found}
+        silent = [r["source_file"] for r in status.where("status = 'empty'").toLocalIterator()]
+        silent = [name for name in silent if name not in found and self.state[name][1] > 0]
+        if silent:
+            read: set[str] = set()
+            unread = in_halves(
+                self.spark.createDataFrame([(name,) for name in silent], "source_file string"),
+                lambda names: read.update(r["source_file"] for r in self.lines(names or silent).select("source_file").distinct().toLocalIterator()),
+            )
+            found |= {name: unread.get(name, "no line of it was read") for name in silent if name not in read}
+        return found
+
+
 def _refresh_group(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, run_log_location: str, output_root: str, run_id: str, relative_error: float
+    spark: SparkSession, lines: DataFrame | _Landed, files: DataFrame | None, run_log_location: str, output_root: str, run_id: str, relative_error: float
 ) -> DataFrame:
     """Clean the given files and log them before and after."""
     started = _utc_now()
@@ -295,10 +344,21 @@ def _refresh_group(
             "message",
         )
 
+    landed = lines if isinstance(lines, _Landed) else None
+    files = spark.createDataFrame([(name,) for name in landed.names], "source_file string") if landed else files
     running = files.select("source_file", F.lit("running").alias("status"), F.lit(None).cast("string").alias("message"))
     entries(running, None).write.mode("append").parquet(run_log_location)
-    status = clean_files(spark, lines, files, output_root, None, relative_error)
-    entries(status, _utc_now()).write.mode("append").parquet(run_log_location)
+    status = clean_files(spark, landed.lines if landed else lines, files, output_root, None, relative_error)
+    finished = _utc_now()  # before the second look at the files: a later change is newer than this
+    doubts = landed.doubts(status) if landed else {}
+    if doubts:
+        doubtful = spark.createDataFrame(list(doubts.items()), "source_file string, doubt string")
+        sure = F.col("doubt").isNull()
+        status = status.join(doubtful, "source_file", "left").select(
+            "source_file", F.when(sure, F.col("status")).otherwise("failed").alias("status"), F.when(sure, F.col("rows_written")).alias("rows_written"),
+            F.coalesce("message", "doubt").alias("message"),
+        )
+    entries(status, finished).write.mode("append").parquet(run_log_location)
     return status.select("source_file", "status", "rows_written")
 
 

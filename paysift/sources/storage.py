@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,6 +43,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(_fs(spark, location).exists(_path(spark, location)))
 
 
+def file_states(spark: SparkSession, locations: dict[str, str]) -> dict[str, tuple[int, int] | None]:
+    """Modification time in milliseconds and length of each named file, or None where there is none."""
+    found: dict[str, tuple[int, int] | None] = {}
+    for name, location in locations.items():
+        try:
+            status = _fs(spark, location).getFileStatus(_path(spark, location))
+            found[name] = (status.getModificationTime(), status.getLen())
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in error.java_exception.toString():
+                raise
+            found[name] = None
+    return found
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``; the target's parent is created first."""
     fs = _fs(spark, source)

@@ -12,6 +12,8 @@ is its split's offset plus its position in the split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,13 @@ def relative_source(file_path: Column, root_uri: str) -> Column:
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
 
 
+def literal_path(path: str) -> str:
+    """The path with those characters escaped that Spark reads as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def scan_lines(spark: SparkSession, paths: list[str] | str, root: str) -> DataFrame:
-    """Text lines of the files at ``paths`` with source_file relative to ``root``.
+    """Text lines of the files at ``paths``, taken literally, with source_file relative to ``root``.
 
     Returns source_file, value and the scan-split columns used for numbering.
     """
@@ -33,7 +40,7 @@ def scan_lines(spark: SparkSession, paths: list[str] | str, root: str) -> DataFr
 
     paths = [paths] if isinstance(paths, str) else list(paths)
     root_uri = qualify(spark, root)
-    scan = spark.read.option("lineSep", "\n").text(paths)
+    scan = spark.read.option("lineSep", "\n").text([literal_path(path) for path in paths])
     return scan.select(
         relative_source(F.col("_metadata.file_path"), root_uri).alias("source_file"),
         "value",

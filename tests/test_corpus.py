@@ -216,3 +216,71 @@ def test_scheduled_command_continues_from_its_last_run(spark, workdir):
     expected["raw/f/c.txt"] = 4
     assert run() == (expected, 3)
     assert run("--full") == (expected, 6)
+
+
+def deliver(landing, name, n):
+    """A made-up delivery of n payments."""
+    with open(os.path.join(landing, name), "w") as file:
+        file.write("# made-up header\n" + "".join(record(i) + "\n" for i in range(n)))
+
+
+def test_scheduled_run_loses_no_file(spark, workdir, monkeypatch):
+    """Odd names, a file that vanishes and one that changes during the run: cleaned, or failed and taken again."""
+    landing, log, out = (os.path.join(workdir, name) for name in ("landing", "log", "out"))
+    os.makedirs(landing)
+    cleaned = {"a.txt": 3, "b[1].txt": 4, "b{1}.txt": 5, "c d*?.txt": 6, "e%20.txt": 7}
+    for name, n in {**cleaned, "_b.txt": 40, ".b.txt": 40, "gone.txt": 2, "late.txt": 2}.items():
+        deliver(landing, name, n)
+    open(os.path.join(landing, "zero.txt"), "w").close()
+
+    read = corpus.read_text_lines
+
+    def disturbed(spark, paths, root):
+        """The first read of the group loses one file and meets another in change."""
+        lines = read(spark, paths, root)
+        if os.path.exists(os.path.join(landing, "gone.txt")):
+            os.rename(os.path.join(landing, "gone.txt"), os.path.join(workdir, "gone.txt"))
+            deliver(landing, "late.txt", 9)
+        return lines
+
+    monkeypatch.setattr(corpus, "read_text_lines", disturbed)
+
+    def run():
+        return {r.source_file: (r.status, r.rows_written) for r in corpus.refresh_from_text(spark, landing, log, out).collect()}
+
+    lost = {"_b.txt": ("failed", None), ".b.txt": ("failed", None)}
+    finished = {name: ("ok", n) for name, n in cleaned.items()}
+    first = run()
+    assert first.pop("gone.txt")[0] == "failed" and first.pop("late.txt")[0] == "failed"
+    assert first == {**lost, **finished, "zero.txt": ("empty", 0)}
+    assert run() == {**lost, "late.txt": ("ok", 9)}
+    held = {r[0]: r[1] for r in spark.read.parquet(out).groupBy("source_file").count().collect()}
+    assert held == {**cleaned, "late.txt": 9}
+
+
+def test_refresh_reads_no_other_output(spark, workdir):
+    """The output of the file that is not pending is made unreadable; its refresh must not notice."""
+    old, new = datetime.datetime(2021, 5, 1), datetime.datetime(2100, 1, 1)
+    files = {"a.txt": [record(i) for i in range(5)], "b.txt": [record(i) for i in range(4)]}
+    refresh(spark, workdir, files, dict.fromkeys(files, old))
+    folder = os.path.join(workdir, "out", "source_file=b.txt")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(os.path.join(folder, name), "wb") as file:
+                file.write(b"made-up damage")
+    files["a.txt"] = files["a.txt"][:3]
+    assert refresh(spark, workdir, files, {"a.txt": new, "b.txt": old}) == {"a.txt": ("ok", 3)}
+
+
+def test_bad_file_is_found_by_halving(spark):
+    """One bad name among 64 costs at most 12 more jobs."""
+    names, tried = [f"{i:02}.txt" for i in range(64)], []
+
+    def work(group):
+        tried.append(group)
+        if group is None or "37.txt" in group:
+            raise ValueError("made-up failure")
+
+    assert corpus.in_halves(spark.createDataFrame([(n,) for n in names], "source_file string"), work) == {"37.txt": "made-up failure"}
+    done = [name for group in tried if group and "37.txt" not in group for name in group]
+    assert sorted(done) == [n for n in names if n != "37.txt"] and len(tried) <= 13
