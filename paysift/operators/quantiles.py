@@ -24,6 +24,15 @@ def _rank(p: float, n: Column) -> Column:
     return F.greatest(F.ceil(F.lit(Decimal(str(p))) * n), F.lit(1))
 
 
+#: Ranges of values within which a number grows by the factor e.
+RANGES = 256
+
+
+def _range(value: str) -> Column:
+    """Number of the coarse range that a value lies in; never falls as the value grows."""
+    return F.floor(F.signum(F.col(value)) * F.log1p(F.abs(F.col(value))) * RANGES)
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: list[float], names: list[str]) -> DataFrame:
     """One row per group of ``df``: group, n (non-null values) and one column per probability.
 
@@ -31,22 +40,26 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: list[f
     NaN must already be NULL.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_count"))
-    counted = F.when(F.col(value).isNotNull(), F.col("_count")).otherwise(F.lit(0))
-    ordered = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(group)
-    ranked = counts.select(
-        group,
-        value,
-        F.sum(counted).over(ordered).alias("_cum"),
-        F.sum(counted).over(whole).alias("_n"),
+    # A null value has no range and counts for nothing.
+    counts = counts.select(F.col(group).alias("_group"), F.col(value).alias("_value"), _range(value).alias("_range"), F.when(F.col(value).isNotNull(), F.col("_count")).otherwise(0).alias("_count"))
+
+    ranges = counts.groupBy("_group", "_range").agg(F.sum("_count").alias("_in"))
+    earlier = Window.partitionBy("_group").orderBy(F.col("_range").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        "_group", "_range", "_in", F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_before"), F.sum("_in").over(Window.partitionBy("_group")).alias("_n")
     )
-    points = [
-        F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= _rank(p, F.col("_n"))), F.col(value))).alias(name)
-        for p, name in zip(probabilities, names)
-    ]
-    return ranked.groupBy(group).agg(F.max("_n").cast("bigint").alias("n"), *points)
+    ranks = F.array(*[F.struct(F.lit(i).alias("_point"), (_rank(p, F.col("_n")) - F.col("_before")).alias("_rank")) for i, p in enumerate(probabilities)])
+    # Null-safe comparisons keep the counts as they are, so that Spark computes them once for both uses.
+    # A group of nulls has one range, null, and no point in it.
+    held = F.filter(ranks, lambda r: (r["_rank"] > 0) & (r["_rank"] <= F.col("_in")))
+    held = ranges.where((F.size(held) > 0) | (F.col("_n") == 0)).select(F.col("_group").alias("_g"), F.col("_range").alias("_held"), "_n", F.explode_outer(held).alias("_r"))
+    same = F.col("_group").eqNullSafe(F.col("_g")) & F.col("_range").eqNullSafe(F.col("_held"))
+
+    upto = F.sum("_count").over(Window.partitionBy("_group", "_r._point").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    few = counts.join(held, same).repartition("_group")  # one shuffle serves the window and the aggregate
+    ranked = few.select("_group", "_n", "_value", F.col("_r._point").alias("_point"), (upto >= F.col("_r._rank")).alias("_reached"))
+    points = [F.min(F.when((F.col("_point") == i) & F.col("_reached"), F.col("_value"))).alias(name) for i, name in enumerate(names)]
+    return ranked.groupBy(F.col("_group").alias(group)).agg(F.max("_n").cast("bigint").alias("n"), *points)
 
 
 def approx_quantiles(
