@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.hashing import md5_prefix_below
-from paysift.operators.raw import analysis_view
+from paysift.operators.raw import analysis_view, is_record, parse_raw_lines
 
 
-def files_holding_first(raw: DataFrame, n: int) -> DataFrame:
-    """Files that can hold one of the first n rows in (source_file, line_no) order.
+def first_files(lines: DataFrame, n: int) -> list[str]:
+    """The first files, by name, that hold n raw rows between them; all files if there are fewer rows.
 
-    One row per file is counted, then cumulated in file order over that
-    small table; a file is needed while fewer than n rows precede it.  At
-    most n files qualify, which bounds the result's size.
+    File names are read without the lines.  Twice as many files are looked into each time,
+    and each look stops at n rows, so the cost is that of the files needed.
     """
-    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per file reaches this window.
-    preceding = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("rows").over(preceding), F.lit(0))
-    return per_file.select("source_file", before.alias("before")).where(F.col("before") < n).select("source_file")
+    names: list[str] = []
+    files, records = lines.select("source_file").distinct().orderBy("source_file"), lines.where(is_record("value"))
+    while True:
+        wanted = max(1, 2 * len(names))
+        found = [r["source_file"] for r in files.limit(wanted).collect()]
+        if len(found) < wanted or records.where(F.col("source_file").isin(found)).limit(n).count() >= n:
+            return found
+        names = found
 
 
-def first_rows(raw: DataFrame, n: int, columns: list[str] | None = None) -> DataFrame:
-    """The first n raw rows by (source_file, line_no).
+def first_rows(lines: DataFrame, n: int, columns: list[str] | None = None) -> DataFrame:
+    """The first n raw rows of a line table by (source_file, line_no).
 
-    The ordered top-n runs only over the files that can hold those rows, so
-    the rows each task sends to the final merge come from a handful of
-    files instead of from every partition of the corpus.
+    Only the first files are read, found by :func:`first_files`: a filter on their names
+    reaches the scan, which skips the partitions and row groups of all others.
     """
-    needed = F.broadcast(files_holding_first(raw, n))
-    ordered = raw.join(needed, "source_file", "left_semi").orderBy("source_file", "line_no").limit(n)
-    return ordered.select(*(columns or raw.columns))
+    needed = lines.where(F.col("source_file").isin(first_files(lines, n)))
+    ordered = parse_raw_lines(needed).orderBy("source_file", "line_no").limit(n)
+    return ordered.select(*columns) if columns else ordered
 
 
-def limit_rows(raw: DataFrame, n: int = 100000) -> DataFrame:
+def limit_rows(lines: DataFrame, n: int = 100000) -> DataFrame:
     """First n raw rows with their raw customer id, in a repeatable order."""
-    return first_rows(raw, n, ["source_file", "line_no", "customer_id"])
+    return first_rows(lines, n, ["source_file", "line_no", "customer_id"])
 
 
-def preview_rows(raw: DataFrame, n: int = 20) -> DataFrame:
+def preview_rows(lines: DataFrame, n: int = 20) -> DataFrame:
     """First n raw rows with all fields."""
-    return first_rows(raw, n)
+    return first_rows(lines, n)
 
 
 def keyed_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 0, key: str = "tranaction_id") -> DataFrame:

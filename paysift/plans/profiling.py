@@ -184,12 +184,12 @@ def top_fraud_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 100,000 raw rows by file and line, with their raw customer id."""
-    return sampling.limit_rows(_raw(spark, tables_dir))
+    return sampling.limit_rows(read_lines(spark, tables_dir))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 raw rows by file and line, all fields."""
-    return sampling.preview_rows(_raw(spark, tables_dir))
+    return sampling.preview_rows(read_lines(spark, tables_dir))
 
 
 def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

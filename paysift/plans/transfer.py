@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators.inventory import data_files
+from paysift.plans.corpus import run_stamp
 from paysift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LINES_SCHEMA
 from paysift.sources import storage
 
@@ -32,23 +33,40 @@ def stage_raw_corpus(lines: DataFrame, listing: DataFrame, target: str) -> DataF
     return spark.read.schema(LINES_SCHEMA).parquet(target).select("source_file", "line_no", "value")
 
 
+#: Folder of the markers that name the published versions.
+MARKERS = "_published"
+
+
+def published_version(spark: SparkSession, destination: str) -> str | None:
+    """Name of the version that readers of ``destination`` should see: the one published last."""
+    names = storage.file_names(spark, os.path.join(destination, MARKERS))
+    return max(names, default=None)
+
+
+def read_published(spark: SparkSession, destination: str) -> DataFrame:
+    """The clean rows published last to ``destination``."""
+    version = published_version(spark, destination)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {destination}")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(os.path.join(destination, version)).select(*CLEAN_COLUMNS)
+
+
 def publish_clean_dataset(clean: DataFrame, destination: str) -> DataFrame:
-    """Publish clean rows to ``destination``, partitioned by file, all or nothing.
+    """Publish clean rows to ``destination`` as a new version, partitioned by file, all or nothing.
 
-    Rows are written to a staging folder beside the destination and the
-    folder is renamed into place only after the write has committed, so a
-    failed copy never leaves a partial dataset at the destination.  The
-    destination must not exist yet.  Returns the published rows read back.
+    The rows are written to a folder of their own, and an empty marker with its name
+    is created once the write has committed.  Creating one empty file is atomic on every
+    store, so a copy that stops at any moment leaves the version before it in place, and
+    no folder is renamed.  Earlier versions stay until they are deleted; see
+    :func:`read_published`.  Returns the published rows read back.
     """
     spark = clean.sparkSession
-    if storage.exists(spark, destination):
-        raise FileExistsError(destination)
-    parent, leaf = os.path.split(destination.rstrip("/"))
-    staging = os.path.join(parent, f"_{leaf}.publishing-{uuid.uuid4().hex[:12]}")
+    version = f"{run_stamp()}-{uuid.uuid4().hex[:6]}"
+    place = os.path.join(destination, version)
     try:
-        clean.write.mode("errorifexists").partitionBy("source_file").parquet(staging)
-        storage.rename(spark, staging, destination)
+        clean.write.mode("errorifexists").partitionBy("source_file").parquet(place)
     except Exception:
-        storage.remove_own(spark, staging)
+        storage.remove_own(spark, place)
         raise
-    return spark.read.schema(CLEAN_SCHEMA).parquet(destination).select(*CLEAN_COLUMNS)
+    storage.create_empty(spark, os.path.join(destination, MARKERS, version))
+    return spark.read.schema(CLEAN_SCHEMA).parquet(place).select(*CLEAN_COLUMNS)

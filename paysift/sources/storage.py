@@ -57,6 +57,17 @@ def file_states(spark: SparkSession, locations: dict[str, str]) -> dict[str, tup
     return found
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files right in a folder; none if there is no such folder."""
+    fs, path = _fs(spark, folder), _path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isFile()] if fs.exists(path) else []
+
+
+def create_empty(spark: SparkSession, location: str) -> None:
+    """Create an empty file; it is an error if there is one."""
+    _fs(spark, location).create(_path(spark, location), False).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``; the target's parent is created first."""
     fs = _fs(spark, source)

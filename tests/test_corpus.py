@@ -112,17 +112,29 @@ def test_stage_and_publish_round_trip(spark, workdir, lines):
     clean = clean_transactions(lines)
     published = transfer.publish_clean_dataset(clean, os.path.join(workdir, "published"))
     assert sorted(map(tuple, published.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
-    with pytest.raises(FileExistsError):
-        transfer.publish_clean_dataset(clean, os.path.join(workdir, "published"))
 
 
-def test_failed_publish_leaves_nothing(spark, workdir, lines):
-    broken = clean_transactions(lines).withColumn("customer_id", F.raise_error(F.lit("made-up failure for the test")).cast("int"))
-    destination = os.path.join(workdir, "published")
+def test_publishing_again_replaces_all_or_nothing(spark, workdir, lines, monkeypatch):
+    destination, clean = os.path.join(workdir, "published"), clean_transactions(lines)
+    with pytest.raises(FileNotFoundError):
+        transfer.read_published(spark, destination)
+
+    broken = clean.withColumn("customer_id", F.raise_error(F.lit("made-up failure for the test")).cast("int"))
     with pytest.raises(Exception):
         transfer.publish_clean_dataset(broken, destination)
-    assert not os.path.exists(destination)
-    assert not [p for p in os.listdir(workdir) if "publishing" in p]
+    assert transfer.published_version(spark, destination) is None
+
+    transfer.publish_clean_dataset(clean, destination)
+    first = transfer.published_version(spark, destination)
+    with monkeypatch.context() as stopped:  # stopped after the copy, before it counts
+        stopped.setattr(storage, "create_empty", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            transfer.publish_clean_dataset(clean.limit(3), destination)
+    assert transfer.published_version(spark, destination) == first
+    assert transfer.read_published(spark, destination).count() == clean.count()
+
+    transfer.publish_clean_dataset(clean.limit(5), destination)
+    assert transfer.read_published(spark, destination).count() == 5
 
 
 def test_one_broken_file_does_not_stop_the_others(spark, workdir, lines):

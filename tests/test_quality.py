@@ -1,6 +1,7 @@
 """Quality checks on small made-up rows and on the given tables."""
 
 import os
+import re
 
 from paysift.operators import quality, raw
 from paysift.plans import profiling
@@ -101,13 +102,27 @@ def test_first_rows_cross_file_boundaries(spark, workdir):
     from paysift.operators.sampling import first_rows
 
     files = {"b.txt": ["1,x", "2,x", "header"], "a.txt": ["3,x", "no comma", "4,x"], "c.txt": ["5,x"]}
-    raw_rows = raw.parse_raw_lines(lines_of(spark, workdir, files))
+    lines = lines_of(spark, workdir, files)
     for n in range(0, 7):
-        got = [(r.source_file, r.line_no) for r in first_rows(raw_rows, n).collect()]
+        got = [(r.source_file, r.line_no) for r in first_rows(lines, n).collect()]
         expected = [("a.txt", 1), ("a.txt", 3), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)][:n]
         assert sorted(got) == expected
 
 
+def test_first_rows_read_the_first_files_only(spark, workdir):
+    from paysift.operators.sampling import first_files, preview_rows
+
+    files = {f"{i:02}.txt": [f"{i},{j}" for j in range(12)] for i in range(20)}
+    stored = os.path.join(workdir, "by-file")
+    lines_of(spark, workdir, files).write.partitionBy("source_file").parquet(stored)
+    lines = spark.read.schema("line_no bigint, value string, source_file string").parquet(stored)
+    assert first_files(lines, 20) == ["00.txt", "01.txt"]
+    first = preview_rows(lines)
+    assert [(r.source_file, r.line_no) for r in first.collect()] == [(f"{i:02}.txt", j) for i, n in ((0, 12), (1, 8)) for j in range(1, n + 1)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*source_file#\d+ IN \(00.txt,01.txt\)", plan)
+
+
 def test_resent_records_across_files(spark, workdir):
     files = {
         "raw/f/2021-03-01.txt": ["1,a", "2,b", "2,b"],
