@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.llm.components import written
+
 DEFAULT_VERDICT = "allow"
 
 
@@ -69,6 +71,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "host_length", F.col("verdict"), "rule")).alias("best"))
     )
-    return urls.join(best, ["host", "path"], "left").select(
+    # Written first, so that a host and path of very many pages is not joined in one task.
+    return urls.join(written(best, "best-rules"), ["host", "path"], "left").select(
         F.col("_id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
