@@ -110,15 +110,30 @@ def _sketch(length: int, percent: int):
     return run
 
 
+def bit_sketches(doc: np.ndarray, found: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches with at least two bits for each shingle: 64-bit words, and the number of words of each set.
+
+    The numbers are powers of two, so that a long sketch folds into a short one.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64)
+    first, h = np.concatenate([[0], np.cumsum(words)]), mix(found)
+    out = np.zeros(first[-1], dtype=np.uint64)
+    np.bitwise_xor.at(out, first[doc] + ((h >> np.uint64(6)).astype(np.int64) & (words[doc] - 1)), np.uint64(1) << (h & np.uint64(63)))
+    return out, words
+
+
 def _sets(length: int):
-    """The sorted shingles of each text."""
+    """The sorted shingles of each text, and its parity sketch."""
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        out = []
+        sets, sketches = [], []
         for _, data, offsets in text_slices(texts):
+            documents = len(offsets) - 1
             doc, found, _ = shingles(Words(data, offsets, FOLDED_WORDS), length)
-            out.append(_lists(doc, found, len(offsets) - 1))
-        return [pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))]
+            bits, words = bit_sketches(doc, found, np.bincount(doc, minlength=documents))
+            sets.append(_lists(doc, found, documents))
+            sketches.append(_lists(np.repeat(np.arange(documents), words), bits, documents))
+        return [pa.concat_arrays(x) if x else pa.array([], pa.list_(pa.int64())) for x in (sets, sketches)]
 
     return run
 
@@ -144,26 +159,40 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """Parity sketches of sets as rows of 64-bit words, with about eight bits for each element of the largest set."""
-    words = max(1, max(map(len, sets)) // 8)
-    out = np.zeros((len(sets), words), dtype=np.uint64)
-    for i, values in enumerate(sets):
-        h = mix(values.view(np.uint64))
-        np.bitwise_xor.at(out[i], (h >> np.uint64(6)) % np.uint64(words), np.uint64(1) << (h & np.uint64(63)))
-    return out
+def _folded(sketches: pa.ChunkedArray) -> np.ndarray:
+    """Sketches as rows of equal length, that of the shortest."""
+    rows = [np.asarray(s.values).view(np.uint64) for s in sketches]
+    words = min(map(len, rows))
+    return np.array([np.bitwise_xor.reduce(r.reshape(-1, words), axis=0) for r in rows])
+
+
+def _near_pairs(table: pa.Table, percent: int):
+    """For each text of the first block, the texts of the second that have another class and whose sketch allows that they are similar."""
+    component, size, block = (table.column(c).to_numpy() for c in ("component", "size", "block"))
+    sketches, second = _folded(table.column("sketch")), np.flatnonzero(block == block.max())
+    for i in np.flatnonzero(block == block.min()):
+        others = second[component[second] != component[i]]
+        differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        yield i, others[differ * (100 + percent) <= (100 - percent) * (size[others] + size[i])]
+
+
+def _near_rows(table: pa.Table, percent: int) -> pa.Table:
+    """The texts that may be similar to one of another class."""
+    near = np.zeros(table.num_rows, dtype=bool)
+    for i, others in _near_pairs(table, percent):
+        near[others] = True
+        near[i] |= len(others) > 0
+    return table.select(["part", "row"]).filter(pa.array(near))
 
 
 def _join_classes(table: pa.Table, percent: int) -> pa.Table:
     """Links that join classes, between two blocks of texts that share a part, or within one.
 
-    Only pairs of different classes whose sketches differ in few enough bits are compared
-    exactly, and none once their classes are joined, so a large group costs no more links
-    than it has members.
+    No pair is compared once its classes are joined, so a large group costs no more
+    links than it has members.
     """
-    row, component, block = (table.column(c).to_numpy() for c in ("row", "component", "block"))
-    sets = [np.asarray(s.values) for s in table.column("shingles")]
-    sizes, sketches = np.array([len(s) for s in sets]), bit_sketches(sets)
+    row, component = (table.column(c).to_numpy() for c in ("row", "component"))
+    sets, links = [np.asarray(s.values) for s in table.column("shingles")], []
     leader = {int(c): int(c) for c in component}
 
     def find(c: int) -> int:
@@ -171,11 +200,8 @@ def _join_classes(table: pa.Table, percent: int) -> pa.Table:
             leader[c] = c = leader[leader[c]]
         return c
 
-    second, links = np.flatnonzero(block == block.max()), []
-    for i in np.flatnonzero(block == block.min()):
-        others = second[component[second] != component[i]]
-        differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        for j in others[differ * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]:
+    for i, others in _near_pairs(table, percent):
+        for j in others:
             a, b = find(int(component[i])), find(int(component[j]))
             if a != b and similar(sets[i], sets[j], percent):
                 leader[a] = b
@@ -183,6 +209,16 @@ def _join_classes(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
+def _blocks(placed: DataFrame, sets: DataFrame, least: int):
+    """The texts of each part (part, row, component) with at least so many of them and several classes, grouped into pairs of blocks."""
+    apart = placed.groupBy("part").agg(F.count(F.lit(1)).alias("count"), F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = written(apart.where(f"low < high and count >= {least}").select("part", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "apart")
+    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    dealt = placed.join(apart, "part").select("part", "row", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.join(sets, "row").withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+    return dealt.groupBy("part", "one", "two")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per input row: id, n_shingles, component_id.
 
@@ -195,8 +231,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Texts with equal sets are settled first, so copies cost nothing further.  Each text
     is compared with the first text of every sketch part it shares, which joins most of a
-    large group; then the texts of a part that are still in different classes are compared
-    with each other, so no link between different classes is lost.
+    large group.  Then the texts of a part that are still in different classes are compared
+    with each other, first by short sketches, and exactly where those differ little enough,
+    so no link between different classes is lost.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("u"), F.xxhash64(F.lit(1), F.col(id_col), F.col(text_col)).alias("v"))
     sketched = add_text_columns(texts, "text", "size long, one long, two long, keys array<long>", _sketch(length, min_percent))
@@ -208,18 +245,16 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = written(members.join(shared, "part"), "members")
 
     needed = sketched.select("row", "u", "v").join(members.select("row").distinct(), "row", "left_semi")
-    sets = add_text_columns(texts.join(needed, ["u", "v"]).select("row", "text").dropDuplicates(["row"]), "text", "shingles array<long>", _sets(length))
-    sets = written(sets.select("row", "shingles"), "shingles")
+    sets = texts.join(needed, ["u", "v"]).select("row", "text").dropDuplicates(["row"])
+    sets = add_text_columns(sets, "text", "shingles array<long>, sketch array<long>", _sets(length))
+    sets = written(sets.select("row", F.size("shingles").alias("size"), "shingles", "sketch"), "shingles")
     links = written(_verify(members.where("head < row").select(F.col("head").alias("a"), F.col("row").alias("b")).distinct(), sets, min_percent), "links")
     classes = connected_components(links).withColumnRenamed("node", "row")
 
     placed = members.join(classes, "row", "left").select("part", "row", F.coalesce("component", "row").alias("component"))
-    apart = placed.groupBy("part").agg(F.count(F.lit(1)).alias("count"), F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = written(apart.where("low < high and count > 2").select("part", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "apart")
-    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    blocks = placed.join(apart, "part").select("part", "row", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    blocks = blocks.join(sets, "row").withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
-    more = blocks.groupBy("part", "one", "two").applyInArrow(lambda table: _join_classes(table, min_percent), "a bigint, b bigint")
+    near = _blocks(placed, sets.drop("shingles"), 3).applyInArrow(lambda table: _near_rows(table, min_percent), "part bigint, row bigint")
+    near = placed.join(written(near.distinct(), "near"), ["part", "row"], "left_semi")
+    more = _blocks(near, sets, 2).applyInArrow(lambda table: _join_classes(table, min_percent), "a bigint, b bigint")
     classes = connected_components(links.unionByName(written(more, "links"))).withColumnRenamed("node", "row")
 
     classes = written(distinct.join(classes, "row", "left").select("one", "two", "size", F.coalesce("component", "row").alias("component")), "classes")

@@ -54,6 +54,9 @@ def made_up_texts():
     for i in range(30):  # each is similar to the next only
         chain = [*chain[3:], *rng.choices(words, k=3)]
         texts.append(" ".join(chain))
+    for _ in range(12):  # two similar texts among others that share parts with them but are not similar to them
+        base = rng.choices(words, k=80)
+        texts += [" ".join(base), *(" ".join([*base, *rng.choices(words, k=k)]) for k in (8, *[12] * 8))]
     rng.shuffle(texts)
     return dict(enumerate(texts))
 
