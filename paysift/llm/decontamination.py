@@ -1,15 +1,16 @@
 """Find texts of benchmarks inside training documents.
 
 Every run of ten words of every benchmark item goes into a hash set that each
-task holds; documents are scanned once, window by window, without a shuffle.  A
-hash hit counts only when the words themselves are equal.  A benchmark too large
-for that is taken in parts, with one scan for each, whose hits are merged.
+task holds; documents are scanned once, window by window, without a shuffle.  The
+set is a few sorted arrays of about 30 bytes a window.  A hit of a window's 64-bit
+hash counts only when a second hash, made another way, is equal too.  A benchmark
+too large for that is taken in parts, with one scan for each, whose hits are merged.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,65 @@ from paysift.llm.arrowmap import add_text_columns, keep_texts
 from paysift.llm.components import written
 from paysift.llm.wordhash import PLAIN_WORDS, Words, text_slices
 
-#: Most text of a benchmark, in bytes, whose windows every task holds at a time.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Most text of a benchmark, in bytes, whose windows every task holds at a time; they take about five times as much.
+MAX_BENCHMARK_BYTES = 32 << 20
 COLUMNS = "n_words long, n_hit long, items array<string>"
 KEY = "_document_key"
 
 
-def _phrase(words: Words, lowered: bytes, at: int, length: int) -> bytes:
-    return b" ".join(lowered[words.starts[i] : words.ends[i]] for i in range(at, at + length))
+class Windows(NamedTuple):
+    """The distinct windows of one number of words, sorted by their two hashes.
 
+    Window i occurs in the items ``items[first[i] : first[i + 1]]``.
+    """
 
-def benchmark_windows(items: list[tuple[str, str]], length: int) -> dict[int, tuple[np.ndarray, dict[bytes, list[str]]]]:
-    """Windows by their number of words: sorted hashes, and the items of each phrase."""
-    hashes, phrases = defaultdict(set), defaultdict(lambda: defaultdict(set))
-    for name, text in items:
-        for _, data, offsets in text_slices(pa.array([text])):
-            words, lowered = Words(data, offsets, PLAIN_WORDS), data.tobytes().lower()
-            size = min(length, len(words.starts))
-            if size:
-                at, found = words.windows(size)
-                hashes[size].update(found.tolist())
-                for i in at:
-                    phrases[size][_phrase(words, lowered, i, size)].add(name)
-    return {n: (np.array(sorted(h), dtype=np.uint64), {k: sorted(v, key=str) for k, v in phrases[n].items()}) for n, h in hashes.items()}
+    one: np.ndarray
+    two: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+    def find(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places in a text where one of the windows begins, and which one."""
+        at, hashes = words.windows(size)
+        window = np.minimum(np.searchsorted(self.one, hashes), len(self.one) - 1)
+        near = self.one[window] == hashes
+        at, hashes, window = at[near], hashes[near], window[near]
+        if not len(at):
+            return at, window
+        check = words.check_hash(at, at + size)
+        while True:  # windows that share their first hash follow one another
+            after = np.minimum(window + 1, len(self.one) - 1)
+            on = (self.two[window] != check) & (after > window) & (self.one[after] == hashes)
+            if not on.any():
+                break
+            window = np.where(on, after, window)
+        equal = self.two[window] == check
+        return at[equal], window[equal]
+
+
+def benchmark_windows(texts: list[str], length: int) -> dict[int, Windows]:
+    """The windows of the texts by their number of words; a text of fewer words than ``length`` is one window."""
+    found: dict[int, list[tuple]] = {}
+    for row, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+        words = Words(data, offsets, PLAIN_WORDS)
+        at, _ = words.windows(length)
+        counts = np.diff(words.first)
+        starts = {length: at} | {int(n): words.first[:-1][counts == n] for n in np.unique(counts[(counts > 0) & (counts < length)])}
+        for size, at in starts.items():
+            if len(at):
+                item = (row + words.doc[at]).astype(np.int32)
+                found.setdefault(size, []).append((words.range_hash(at, at + size), words.check_hash(at, at + size), item))
+    table = {}
+    for size, parts in found.items():
+        one, two, item = (np.concatenate(column) for column in zip(*parts))
+        order = np.lexsort((item, two, one))
+        one, two, item = one[order], two[order], item[order]
+        new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
+        other = new | np.concatenate([[True], item[1:] != item[:-1]])
+        one, two, item, new = one[other], two[other], item[other], new[other]
+        begin = np.flatnonzero(new)
+        table[size] = Windows(one[begin], two[begin], np.append(begin, len(item)), item)
+    return table
 
 
 def _items(benchmark: DataFrame, item_id: str, item_text: str) -> tuple[DataFrame, int]:
@@ -55,45 +92,48 @@ def _items(benchmark: DataFrame, item_id: str, item_text: str) -> tuple[DataFram
 
 def _shared(items: DataFrame, length: int, max_bytes: int) -> Iterator[Broadcast]:
     """The windows of one part of the items after another; a part has at most max_bytes of text, or a single item."""
-    context, part, size = items.sparkSession.sparkContext, [], 0
+    context, names, part, size = items.sparkSession.sparkContext, [], [], 0
     for r in items.toLocalIterator():
         more = len(r.text.encode())
         if part and size + more > max_bytes:
-            yield context.broadcast(benchmark_windows(part, length))
-            part, size = [], 0
-        part.append((r.id, r.text))
+            yield context.broadcast((names, benchmark_windows(part, length)))
+            names, part, size = [], [], 0
+        names.append(r.id)
+        part.append(r.text)
         size += more
-    yield context.broadcast(benchmark_windows(part, length))
+    yield context.broadcast((names, benchmark_windows(part, length)))
 
 
 def _scanner(shared: Broadcast) -> Callable[[pa.Array], list[pa.Array]]:
     """Function of a batch of texts that gives their n_words, n_hit and items, and the places of the words hit."""
 
     def scan(texts: pa.Array) -> list[pa.Array]:
+        item_names, table = shared.value
         n_words = np.zeros(len(texts), dtype=np.int64)
         n_hit = np.zeros(len(texts), dtype=np.int64)
         found: list[list[str]] = [[] for _ in range(len(texts))]
         places = [np.zeros(0, dtype=np.int64)]
         for row, data, offsets in text_slices(texts):
             words = Words(data, offsets, PLAIN_WORDS)
-            documents = len(offsets) - 1
-            n_words[row : row + documents] = np.diff(words.first)
-            hit, lowered, seen = np.zeros(len(words.starts), dtype=bool), None, defaultdict(set)
-            for size, (hashes, phrases) in shared.value.items():
-                at, h = words.windows(size)
-                near = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
-                for i in at[hashes[near] == h]:
-                    lowered = lowered or data.tobytes().lower()
-                    if (names := phrases.get(_phrase(words, lowered, i, size))) is not None:
-                        hit[i : i + size] = True
-                        seen[row + words.doc[i]].update(names)
+            n_words[row : row + len(offsets) - 1] = np.diff(words.first)
+            edges, seen = np.zeros(len(words.starts) + 1, dtype=np.int64), []
+            for size, windows in table.items():
+                at, window = windows.find(words, size)
+                np.add.at(edges, at, 1)
+                np.add.at(edges, at + size, -1)
+                pairs = np.unique((row + words.doc[at]) * len(windows.one) + window)
+                seen += [(p // len(windows.one), windows.items[slice(*windows.first[p % len(windows.one) :][:2])]) for p in pairs.tolist()]
+            hit = np.cumsum(edges[:-1]) > 0
             np.add.at(n_hit, row + words.doc[hit], 1)
             places.append(np.flatnonzero(hit) - np.asarray(words.first)[words.doc[hit]])
-            for d, names in seen.items():
-                found[d] = sorted(n for n in names if n is not None)
+            listed: dict[int, set[int]] = {}
+            for d, items in seen:
+                listed.setdefault(d, set()).update(items.tolist())
+            for d, items in listed.items():
+                found[d] = sorted({item_names[i] for i in items} - {None})
         ends = np.concatenate([[0], np.cumsum(n_hit)]).astype(np.int32)
-        listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int64)))
-        return [pa.array(n_words), pa.array(n_hit), pa.array(found, type=pa.list_(pa.string())), listed]
+        where = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int64)))
+        return [pa.array(n_words), pa.array(n_hit), pa.array(found, type=pa.list_(pa.string())), where]
 
     return scan
 
@@ -129,7 +169,7 @@ def mark_contamination(
         scan = _scanner(next(_shared(items, length, max_benchmark_bytes)))
         return add_text_columns(docs, text_col, COLUMNS, lambda texts: scan(texts)[:3])
     keyed, hits = _scan_by_parts(docs, text_col, items, length, max_benchmark_bytes)
-    scan = _scanner(docs.sparkSession.sparkContext.broadcast({}))
+    scan = _scanner(docs.sparkSession.sparkContext.broadcast(([], {})))
     merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
     every = hits.groupBy(KEY).agg(F.struct(merged("items").alias("items"), F.size(merged("places")).cast("long").alias("n_hit")).alias("_document_hits"))
     table = add_text_columns(keyed, text_col, COLUMNS, lambda texts: scan(texts)[:3]).join(every, KEY, "left")

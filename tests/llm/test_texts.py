@@ -7,14 +7,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from paysift.llm import bpe
-from paysift.llm.decontamination import MAX_BENCHMARK_BYTES, drop_contaminated, mark_contamination
+from paysift.llm.decontamination import MAX_BENCHMARK_BYTES, Windows, benchmark_windows, drop_contaminated, mark_contamination
 from paysift.llm.exactdedup import exact_duplicates
 from paysift.llm.linededup import drop_common_lines
 from paysift.llm.passages import drop_repeated_passages
+from paysift.llm.wordhash import PLAIN_WORDS, Words, text_slices
 
 BLANKS = " \t\n\x0b\x0c\r"
 ODD = [None, "", " ", "\n", "a", "A ", "é\u00a0b", "x\x00y", "The end.\r\n\n", "word " * 3000, "w" * 70_000]
@@ -98,6 +100,26 @@ def test_repeated_passages_of_nothing(empty, spark):
     assert [r.n_removed for r in drop_repeated_passages(same).collect()] == [0, 0, 0, 0]
 
 
+def test_windows_that_share_a_hash():
+    """Three windows with one first hash: the second hash decides which of them a text holds."""
+    texts = pa.array(["one two three four"])
+    _, data, offsets = next(text_slices(texts))
+    words = Words(data, offsets, PLAIN_WORDS)
+    at, hashes = words.windows(3)
+    check = int(words.check_hash(at, at + 3)[1])
+    same = np.full(3, hashes[1])
+    for place, twos in enumerate([[check, check + 1, check + 2], [check - 1, check, check + 1], [check - 2, check - 1, check]]):
+        found = Windows(same, np.array(twos, dtype=np.uint64), np.arange(4), np.arange(3)).find(words, 3)
+        assert [x.tolist() for x in found] == [[1], [place]]
+    assert not len(Windows(same, np.array([1, 2, 3], dtype=np.uint64), np.arange(4), np.arange(3)).find(words, 3)[0])
+
+
+def test_size_of_benchmark_windows():
+    texts = [" ".join(f"{i * j:x}" for i in range(500)) for j in range(1, 400)]
+    held = sum(column.nbytes for windows in benchmark_windows(texts, 10).values() for column in windows)
+    assert held < 8 * sum(map(len, texts))
+
+
 def test_benchmark_windows(spark, docs, rows, empty):
     texts = dict(rows)
     items = [(1, texts[3][:200]), (2, "the AND of"), (3, None), (4, "..."), (10, texts[8][5:]), (None, "zebra"), (5, texts[3][:200])]
