@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysift.operators.cleaning import LOWER_P, line_bounds, typed_lines
 from paysift.operators.running import running_totals
@@ -14,9 +15,15 @@ UPPER_PERCENTS = range(90, 101)
 
 
 def value_counts_by_file(analysis: DataFrame, columns: list[str] = DRIFT_COLUMNS) -> DataFrame:
-    """source_file, column, value and rows of every non-null number."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-    return analysis.select("source_file", F.inline(cells)).where("value is not null").groupBy("source_file", "column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    """source_file, column, value, whole and rows of every non-null number.
+
+    ``whole`` is the value of an integer column, and tells apart ids that are equal as doubles.
+    """
+    integers = {f.name for f in analysis.schema.fields if isinstance(f.dataType, T.IntegralType)}
+    whole = {c: F.col(c).cast("bigint") if c in integers else F.lit(None).cast("bigint") for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"), whole[c].alias("whole")) for c in columns])
+    cells = analysis.select("source_file", F.inline(cells)).where("value is not null")
+    return cells.groupBy("source_file", "column", "value", "whole").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _magnitude(value: Column) -> Column:
@@ -42,9 +49,9 @@ def delivery_drift(counts: DataFrame) -> DataFrame:
         F.struct(F.col("source_file").alias("file"), F.col("rows").alias("own"), none.alias("previous")),
         F.struct(F.col("next_file").alias("file"), none.alias("own"), F.col("rows").alias("previous")),
     )
-    both = counts.join(files.select("column", "source_file", "next_file"), ["column", "source_file"]).select("column", "value", F.inline(sides))
+    both = counts.join(files.select("column", "source_file", "next_file"), ["column", "source_file"]).select("column", "value", "whole", F.inline(sides))
     both = both.where("file is not null").withColumn("part", _magnitude(F.col("value")))
-    summed = running_totals(both, ["column", "file"], "part", ["value"], ["own", "previous"]).withColumnRenamed("file", "source_file")
+    summed = running_totals(both, ["column", "file"], "part", ["value", "whole"], ["own", "previous"]).withColumnRenamed("file", "source_file")
     compared = summed.join(files.where("previous_file is not null"), ["column", "source_file"])
     gap = F.abs(F.col("running_own") / F.col("n") - F.col("running_previous") / F.col("previous_n"))
     return compared.groupBy("source_file", "column", "previous_file", "n").agg(F.max(gap).alias("drift"))

@@ -6,14 +6,17 @@ reshaped to one row per column, so each report is a single pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import typed_fields
+from paysift.operators.distributions import MEASURED
 from paysift.schema import ANALYSIS_NUMERIC_FIELDS, RAW_FIELDS
 
 # Rank error of the quartiles in summarize_columns.
 QUARTILE_RELATIVE_ERROR = 0.0001
+# Bars of each histogram in profile_raw_file.
+HISTOGRAM_BARS = 20
 
 
 def table_shape(raw: DataFrame) -> DataFrame:
@@ -179,15 +182,16 @@ def profile_raw_file(raw: DataFrame, high_threshold: float = 100.0) -> DataFrame
 
     Sections: shape, per-column statistics of the typed fields, id
     uniqueness (sketch estimate), missing-value markers, day-count checks,
-    label relations and the scenario distribution.  Every figure comes from a
-    single aggregation over the rows, so the profile costs one scan however
-    many figures it reports.
+    label relations and the scenario distribution.  The statistics include an
+    approximate histogram of the amount, the offset and the day count: the centre
+    and the rows of each bar.  Every figure comes from a single aggregation over
+    the rows, so the profile costs one scan however many figures it reports.
     """
     from paysift.operators.quality import floor_days, label_conflict
     from paysift.operators.raw import analysis_view
 
-    # Blank terminals are -1 in the analysis view.
-    a = analysis_view(raw)
+    # The analysis view turns a blank terminal into -1, which a terminal may also be written as.
+    a = analysis_view(raw.withColumn("blank_terminal", F.col("terminal_id") == ""), ("blank_terminal",))
     metrics: list[tuple[str, str, object]] = [("shape", "rows", F.count(F.lit(1)))]
     metrics.append(("shape", "columns", F.lit(len(RAW_FIELDS))))
     for c in ANALYSIS_NUMERIC_FIELDS:
@@ -205,7 +209,7 @@ def profile_raw_file(raw: DataFrame, high_threshold: float = 100.0) -> DataFrame
         metrics.append(("statistics", f"tx_amount.p{int(p * 100):02d}", F.get(sketch, i)))
     metrics.append(("keys", "approx_distinct_ids", F.approx_count_distinct("tranaction_id", 0.01)))
     metrics.append(("markers", "unknown_customers", F.count_if(F.col("customer_id") < 0)))
-    metrics.append(("markers", "blank_terminals", F.count_if(F.col("terminal_id") == -1)))
+    metrics.append(("markers", "blank_terminals", F.count_if("blank_terminal")))
     metrics.append(("markers", "null_amounts", F.count_if(F.col("tx_amount").isNull())))
     metrics.append(("markers", "zero_amounts", F.count_if(F.col("tx_amount") == 0)))
     metrics.append(("markers", "small_amounts", F.count_if(F.col("tx_amount") < 1)))
@@ -216,14 +220,26 @@ def profile_raw_file(raw: DataFrame, high_threshold: float = 100.0) -> DataFrame
     metrics.append(("days", "unknown", F.count_if(F.col("tx_time_days").isNull() | days.isNull())))
     metrics.append(("labels", "fraud_rows", F.count_if(F.col("tx_fraud") == 1)))
     metrics.append(("labels", "label_conflicts", F.count_if(label_conflict(F.col("tx_fraud"), F.col("tx_fraud_scenario")))))
-    for s in range(4):
-        metrics.append(("labels", f"scenario_{s}", F.count_if(F.col("tx_fraud_scenario") == s)))
-        metrics.append(
-            ("labels", f"unknown_customer_scenario_{s}", F.count_if((F.col("customer_id") < 0) & (F.col("tx_fraud_scenario") == s)))
-        )
-    aggregated = a.agg(*[expr.cast("double").alias(f"m{i}") for i, (_, _, expr) in enumerate(metrics)])
+    scenario = F.col("tx_fraud_scenario")
+    scenarios = {str(s): scenario == s for s in range(4)} | {"other": ~scenario.between(0, 3), "unknown": scenario.isNull()}
+    for name, holds in scenarios.items():
+        metrics.append(("labels", f"scenario_{name}", F.count_if(holds)))
+        metrics.append(("labels", f"unknown_customer_scenario_{name}", F.count_if((F.col("customer_id") < 0) & holds)))
+    bars = {c: F.histogram_numeric(F.col(c).cast("double"), F.lit(HISTOGRAM_BARS)) for c in MEASURED}
+    aggregated = a.agg(
+        *[expr.cast("double").alias(f"m{i}") for i, (_, _, expr) in enumerate(metrics)], *[h.alias(f"bars_{c}") for c, h in bars.items()]
+    )
     entries = [
         F.struct(F.lit(section).alias("section"), F.lit(name).alias("metric"), F.col(f"m{i}").alias("value"))
         for i, (section, name, _) in enumerate(metrics)
     ]
-    return aggregated.select(F.inline(F.array(*entries)))
+
+    def histogram(column: str) -> Column:
+        def bar(found: Column, i: Column) -> Column:
+            name = F.concat(F.lit(f"{column}.bar_"), F.lpad((i + 1).cast("string"), 2, "0"))
+            parts = {"centre": found["x"], "rows": found["y"]}
+            return F.array(*[F.struct(F.lit("statistics").alias("section"), F.concat(name, F.lit(f".{k}")).alias("metric"), v.alias("value")) for k, v in parts.items()])
+
+        return F.flatten(F.transform(F.coalesce(f"bars_{column}", F.array()), bar))
+
+    return aggregated.select(F.inline(F.concat(F.array(*entries), *[histogram(c) for c in MEASURED])))

@@ -45,16 +45,17 @@ def fill_blank_terminal(raw: DataFrame, fill: str = "-1") -> DataFrame:
     )
 
 
-def analysis_view(raw: DataFrame) -> DataFrame:
+def analysis_view(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every raw row for analysis, dropping none.
 
     Blank terminals become -1 first; integers are 64-bit, the amount a double,
-    and the datetime stays text.  Both labels and the day count are kept.
+    and the datetime stays text.  Both labels and the day count are kept, and so are
+    further columns named in ``keep``.
     """
     filled = fill_blank_terminal(raw).withColumnRenamed("tx_datetime", "_tx_datetime")
     spec = {name: (name, "bigint") for name in ANALYSIS_INT_FIELDS}
     spec["tx_amount"] = ("tx_amount", "double")
-    typed = typed_fields(filled, ["source_file", "line_no", "_tx_datetime"], spec)
+    typed = typed_fields(filled, ["source_file", "line_no", "_tx_datetime", *keep], spec)
     return typed.select(
-        "source_file", "line_no", *[F.col("_tx_datetime").alias(n) if n == "tx_datetime" else F.col(n) for n in RAW_FIELDS]
+        "source_file", "line_no", *[F.col("_tx_datetime").alias(n) if n == "tx_datetime" else F.col(n) for n in RAW_FIELDS], *keep
     )

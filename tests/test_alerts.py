@@ -89,6 +89,8 @@ def test_drift_matches_brute_force(spark):
         gap = max(abs(sum(x <= v for x in own) / len(own) - sum(x <= v for x in other) / len(other)) for v in own + other)
         assert r.n == len(own) and abs(r.drift - gap) < 1e-12
     assert found["raw/a/2.txt"].previous_file == "raw/a/0.txt" and found["raw/b/2.txt"].drift == 0
+    ids = spark.createDataFrame([("a", 2**60), ("a", 2**60 + 1), ("b", 2**60 + 1), ("b", 2**60 + 1)], "source_file string, id long")
+    assert [r.drift for r in drift.delivery_drift(drift.value_counts_by_file(ids, ["id"])).collect()] == [0.5]
 
 
 def test_trim_points(spark):

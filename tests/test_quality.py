@@ -4,6 +4,7 @@ import os
 import re
 
 from paysift.operators import quality, raw
+from paysift.operators.profiling import profile_raw_file
 from paysift.plans import profiling
 from tests.conftest import write_lines_table
 
@@ -156,3 +157,17 @@ def test_terminal_daily_fraud_trailing_days(spark):
         (7, "2021-03-11"): (1, 1, 1),
         (8, "2021-03-01"): (1, 0, 0),
     }
+
+
+def test_profile_of_odd_rows(spark, workdir):
+    """Made-up lines: a blank terminal beside one written as -1, and scenarios outside 0 to 3."""
+    rows = [("", 0, 0), ("-1", 0, 0), ("7", 1, 5), ("7", 1, ""), ("7", 0, -2), ("NA", 0, 0)]
+    files = {"a.txt": [f"{i},2022-01-01 00:00:00,{-1 if i == 2 else 9},{t},{10 * i},60,0,{f},{s}" for i, (t, f, s) in enumerate(rows)]}
+    found = {r.metric: r.value for r in profile_raw_file(raw.parse_raw_lines(lines_of(spark, workdir, files))).collect()}
+    assert found["rows"] == 6 and found["blank_terminals"] == 1
+    assert [found[f"scenario_{s}"] for s in ("0", "1", "other", "unknown")] == [3, 0, 2, 1]
+    assert found["unknown_customer_scenario_other"] == 1
+    bars = sorted(k[:-7] for k in found if k.startswith("tx_amount.bar_") and k.endswith(".centre"))
+    assert [(found[f"{b}.centre"], found[f"{b}.rows"]) for b in bars] == [(10.0 * i, 1) for i in range(6)]
+    nothing = {r.metric: r.value for r in profile_raw_file(raw.parse_raw_lines(lines_of(spark, f"{workdir}/none", {"a.txt": ["no record"]}))).collect()}
+    assert nothing["rows"] == 0 and nothing["tx_amount.mean"] is None
