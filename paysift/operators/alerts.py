@@ -12,6 +12,8 @@ CUSTOMER_DAYS = 30
 TERMINAL_DAYS = 7
 #: An amount above this multiple of the customer's usual one raises an alert.
 AMOUNT_FACTOR = 3
+#: Fraud scenario of payments with a stolen customer's data.
+COMPROMISED_CUSTOMER = 3
 
 #: A terminal counts as compromised where this many of so many payments in a row are fraud.
 STRETCH = 8
@@ -22,7 +24,7 @@ def first_payments(analysis: DataFrame) -> DataFrame:
     """One row per transaction id of the analysis rows that name an id, customer, amount and second: the first delivered."""
     needed = ["tranaction_id", "customer_id", "tx_amount", "tx_time_seconds"]
     known = analysis.dropna(subset=needed)
-    row = F.struct("source_file", "line_no", *needed[1:], "terminal_id", (F.coalesce("tx_fraud_scenario", F.lit(0)) > 0).alias("fraud"))
+    row = F.struct("source_file", "line_no", *needed[1:], "terminal_id", "tx_fraud_scenario", (F.coalesce("tx_fraud_scenario", F.lit(0)) > 0).alias("fraud"))
     return known.groupBy("tranaction_id").agg(F.min(row).alias("first")).select("tranaction_id", "first.*").drop("source_file", "line_no")
 
 
@@ -134,3 +136,31 @@ def terminal_compromise_windows(dedup: DataFrame) -> DataFrame:
         "terminal_id", "window_no", "window_start", "window_end", "transactions", "fraud_transactions",
         (F.col("fraud_transactions") / F.col("transactions")).alias("fraud_rate"), outside.alias("outside_rate"),
     )
+
+
+def compromised_customers(payments: DataFrame) -> DataFrame:
+    """customer_id and the second from which each compromised customer's payments are stolen."""
+    stolen = payments.where((F.col("tx_fraud_scenario") == COMPROMISED_CUSTOMER) & (F.col("customer_id") >= 0))
+    return stolen.groupBy("customer_id").agg(F.min("tx_time_seconds").alias("stolen_from"))
+
+
+def terminals_before_compromise(payments: DataFrame, compromised: DataFrame) -> DataFrame:
+    """Per known terminal: payments, those followed by a compromise of their customer, and the customers of these.
+
+    Payments made once the customer is compromised do not count.  Both inputs should be
+    stored tables: the join then spreads a customer with very many payments over tasks.
+    """
+    known = payments.where("customer_id >= 0 and terminal_id >= 0").select("customer_id", "terminal_id", "tx_time_seconds")
+    joined = known.join(compromised, "customer_id", "left")
+    ahead = F.try_subtract("stolen_from", "tx_time_seconds")
+    followed = F.coalesce(ahead <= CUSTOMER_DAYS * DAY, F.lit(False))
+    before = joined.where(F.col("stolen_from").isNull() | (F.col("tx_time_seconds") < F.col("stolen_from")))
+    pairs = before.groupBy("terminal_id", "customer_id").agg(F.count(F.lit(1)).alias("payments"), F.count_if(followed).alias("followed"))
+    return pairs.groupBy("terminal_id").agg(F.sum("payments").alias("payments"), F.sum("followed").alias("followed"), F.count_if(F.col("followed") > 0).alias("customers"))
+
+
+def compromise_sources(terminals: DataFrame) -> DataFrame:
+    """Add the share of a terminal's payments that a compromise follows, and its lift over the share of all payments."""
+    overall = terminals.select(F.try_divide(F.sum("followed"), F.sum("payments"))).scalar()
+    share = F.col("followed") / F.col("payments")
+    return terminals.withColumns({"share": share, "lift": F.try_divide(share, overall)})

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import alerts
+from paysift.operators import alerts, detector
 from paysift.plans.cleaning import analysis_view
 from paysift.plans.reports import deduplicate_transactions
 from paysift.session import fresh_location
@@ -28,3 +28,25 @@ def terminal_compromise_windows(spark: SparkSession, tables_dir: str) -> DataFra
     place = fresh_location(spark, "deduplicated")
     deduplicate_transactions(spark, tables_dir).write.parquet(place)
     return alerts.terminal_compromise_windows(spark.read.parquet(place))
+
+
+def compromise_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals where customers paid in the 30 days before their data was misused, with how far each stands out."""
+    work = fresh_location(spark, "compromise-sources")
+    place = {name: os.path.join(work, name) for name in ("payments", "customers", "terminals")}
+    alerts.first_payments(analysis_view(spark, tables_dir)).write.parquet(place["payments"])
+    payments = spark.read.parquet(place["payments"])
+    alerts.compromised_customers(payments).write.parquet(place["customers"])
+    alerts.terminals_before_compromise(payments, spark.read.parquet(place["customers"])).write.parquet(place["terminals"])
+    return alerts.compromise_sources(spark.read.parquet(place["terminals"]))
+
+
+def model_ageing_report(spark: SparkSession, tables_dir: str, cutoffs: tuple[int, ...] = detector.CUTOFFS) -> DataFrame:
+    """What a model trained on the payments before each cutoff still catches, per 30 days of its age."""
+    work = fresh_location(spark, "model-ageing")
+    payments, signals, report = (os.path.join(work, name) for name in ("payments", "signals", "report"))
+    alerts.first_payments(analysis_view(spark, tables_dir)).write.parquet(payments)
+    detector.with_signals(spark.read.parquet(payments)).write.parquet(signals)
+    for cutoff in cutoffs:
+        detector.ageing(spark.read.parquet(signals), cutoff).write.mode("append").parquet(report)
+    return spark.read.parquet(report)

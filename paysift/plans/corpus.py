@@ -66,7 +66,7 @@ def _clean_schema_with(*extra: T.StructField) -> T.StructType:
     return T.StructType(list(CLEAN_SCHEMA.fields) + list(extra))
 
 
-def _write_clean(clean: DataFrame, output_root: str, partition_cols: list[str]) -> None:
+def write_clean(clean: DataFrame, output_root: str, partition_cols: list[str]) -> None:
     (
         clean.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -120,7 +120,7 @@ def held_output(spark: SparkSession, output_root: str, run_id: str | None, names
     return held.where(F.col("run_id") == run_id if run_id else F.col("source_file").isin(names))
 
 
-def _empty_stale_outputs(spark: SparkSession, left: DataFrame, failed: dict[str, str]) -> None:
+def empty_outputs(spark: SparkSession, left: DataFrame, failed: dict[str, str]) -> None:
     """Replace with no rows what an earlier run wrote for files that have no clean rows now.
 
     A partitioned write cannot replace a partition by nothing, so parts (source_file,
@@ -172,13 +172,13 @@ def clean_files(
             return
         clean = clean_transactions(lines_of(group), relative_error, few, bounds=usable)
         clean = clean.withColumn("run_id", F.lit(run_id)) if run_id else clean
-        _write_clean(clean, output_root, (["run_id"] if run_id else []) + ["source_file"])
+        write_clean(clean, output_root, (["run_id"] if run_id else []) + ["source_file"])
 
     before = None if run_id else held_output(spark, output_root, None, names).select("source_file", "part").distinct().checkpoint()
     failed |= in_halves(usable, write)
     if before is not None:
         now = held_output(spark, output_root, None, names).select("source_file", "part").distinct()
-        _empty_stale_outputs(spark, now.join(before, ["source_file", "part"], "left_semi"), failed)
+        empty_outputs(spark, now.join(before, ["source_file", "part"], "left_semi"), failed)
 
     written = held_output(spark, output_root, run_id, names)
     counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))

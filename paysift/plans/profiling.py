@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import distributions, drift, profiling, quality, raw, sampling
+from paysift.operators import dependence, distributions, drift, profiling, quality, raw, sampling
 from paysift.session import fresh_location
 from paysift.sources.tables import read_lines
 
@@ -202,6 +202,11 @@ def profile_raw_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.profile_raw_file(_raw(spark, tables_dir))
 
 
+def redundant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of analysis columns, how far one determines the other."""
+    return dependence.redundant_columns(_analysis(spark, tables_dir))
+
+
 def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered again by a later file with the same text."""
     return quality.resent_records(read_lines(spark, tables_dir))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from paysift.operators import alerts, drift, modeling
+from paysift.operators import alerts, detector, drift, modeling
 from paysift.operators.cleaning import clean_transactions
 from paysift.plans.merging import merge_run_outputs
 
@@ -136,3 +136,45 @@ def test_merged_outputs(spark, workdir):
     old = spark.read.parquet(f"{workdir}/out/superseded").select("source_file", "run_id").collect()
     assert sorted(map(tuple, old)) == [("a", "r2"), ("b", "r1"), ("c", "r1")]
     assert spark.read.parquet(f"{workdir}/store").where(F.col("source_file") == "b").count() == 1
+
+
+def test_compromise_sources_match_brute_force(spark):
+    """Made-up payments; a customer's data is stolen at their first payment of scenario 3."""
+    draw = random.Random(6)
+    rows = [(i, draw.randrange(-1, 12), draw.choice([None, -1, 1, 1, 1, 2, 3, 4]), draw.randrange(80) * DAY, draw.choice([0] * 12 + [1, 3, None])) for i in range(600)]
+    rows += [(600, 50, 1, -(2**63), 0), (601, 50, 1, 2**62, 3)]
+    table = spark.createDataFrame(rows, "tranaction_id long, customer_id long, terminal_id long, tx_time_seconds long, tx_fraud_scenario long")
+    found = {r.terminal_id: r for r in alerts.compromise_sources(alerts.terminals_before_compromise(table, alerts.compromised_customers(table))).collect()}
+    stolen, expected = {}, defaultdict(list)
+    for _, customer, _, t, scenario in rows:
+        if scenario == 3 and customer >= 0:
+            stolen[customer] = min(t, stolen.get(customer, t))
+    for _, customer, terminal, t, _ in rows:
+        if customer >= 0 and (terminal or -1) >= 0 and t < stolen.get(customer, 2**64):
+            expected[terminal].append((customer, customer in stolen and t >= stolen[customer] - 30 * DAY))
+    assert found.keys() == expected.keys()
+    for terminal, seen in expected.items():
+        r, followed = found[terminal], [customer for customer, soon in seen if soon]
+        assert (r.payments, r.followed, r.customers) == (len(seen), len(followed), len(set(followed)))
+    total = sum(r.payments for r in found.values())
+    assert abs(sum(r.lift * r.payments for r in found.values()) / total - 1) < 1e-9
+
+
+def test_ageing_of_a_detector(spark):
+    """Made-up payments whose frauds are large amounts, until they turn small 60 days after the cutoff."""
+    draw, rows = random.Random(9), []
+    for i in range(3000):
+        day, fraud = draw.randrange(150), draw.random() < 0.1
+        large = fraud == (day < 120)
+        rows.append((i, i % 40, i % 7, draw.uniform(300, 400) if large and fraud else draw.uniform(10, 60), day * DAY, fraud))
+    names = "tranaction_id long, customer_id long, terminal_id long, tx_amount double, tx_time_seconds long, fraud boolean"
+    signals = detector.with_signals(spark.createDataFrame(rows, names)).cache()
+    found = {r.age: r for r in detector.ageing(signals, 60 * DAY).collect()}
+    assert sorted(found) == [0, 1, 2]
+    for age, r in found.items():
+        period = [x for x in rows if 60 + 30 * age <= x[4] // DAY < 90 + 30 * age]
+        assert (r.payments, r.frauds) == (len(period), sum(x[5] for x in period))
+        assert r.recall == r.caught / r.frauds and r.false_alarm_rate == r.false_alarms / (r.payments - r.frauds) < 0.15
+    assert found[0].recall > 0.9 and found[1].recall > 0.9 and found[2].recall < 0.5
+    untrained = detector.ageing(signals, 0).collect()
+    assert len(untrained) == 5 and all(r.caught is None and r.recall is None and r.frauds > 0 for r in untrained)
