@@ -31,16 +31,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
-def scan_lines(spark: SparkSession, paths: list[str] | str, root: str) -> DataFrame:
-    """Text lines of the files at ``paths``, taken literally, with source_file relative to ``root``.
+def scan_lines(spark: SparkSession, paths: list[str] | str, root: str, patterns: bool = False) -> DataFrame:
+    """Text lines of the files at ``paths``, with source_file relative to ``root``.
 
+    Paths are taken literally, unless ``patterns`` says that they are patterns like
+    ``raw/*/*.txt``; :func:`literal_path` escapes a part of a pattern.
     Returns source_file, value and the scan-split columns used for numbering.
     """
     from paysift.sources.storage import qualify
 
     paths = [paths] if isinstance(paths, str) else list(paths)
     root_uri = qualify(spark, root)
-    scan = spark.read.option("lineSep", "\n").text([literal_path(path) for path in paths])
+    scan = spark.read.option("lineSep", "\n").text(paths if patterns else [literal_path(path) for path in paths])
     return scan.select(
         relative_source(F.col("_metadata.file_path"), root_uri).alias("source_file"),
         "value",
@@ -67,6 +69,6 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return joined.select("source_file", line_no.cast("bigint").alias("line_no"), "value")
 
 
-def read_text_lines(spark: SparkSession, paths: list[str] | str, root: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: list[str] | str, root: str, patterns: bool = False) -> DataFrame:
     """Line table of delivered text files: source_file (relative to root), line_no, value."""
-    return number_lines(scan_lines(spark, paths, root))
+    return number_lines(scan_lines(spark, paths, root, patterns))

@@ -3,7 +3,7 @@
 import os
 
 from paysift.sources.storage import list_storage
-from paysift.sources.text import read_text_lines
+from paysift.sources.text import literal_path, read_text_lines
 
 
 def test_text_lines_round_trip(spark, workdir):
@@ -27,6 +27,17 @@ def test_text_lines_round_trip(spark, workdir):
     assert rows == sorted(expected)
 
 
+def test_patterns_and_literal_names(spark, workdir):
+    root = os.path.join(workdir, "landing [1]")
+    for name in ("f/a.txt", "g/b.txt", "g/[b]*.txt", "g/c.csv"):
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(f"{name}\n")
+    matched = read_text_lines(spark, os.path.join(literal_path(root), "*", "*.txt"), root, patterns=True)
+    assert {tuple(r) for r in matched.collect()} == {(name, 1, name) for name in ("f/a.txt", "g/b.txt", "g/[b]*.txt")}
+    assert [tuple(r) for r in read_text_lines(spark, os.path.join(root, "g", "[b]*.txt"), root).collect()] == [("g/[b]*.txt", 1, "g/[b]*.txt")]
+
+
 def test_listing_keeps_directories_and_empty_files(spark, workdir):
     root = os.path.join(workdir, "landing")
     os.makedirs(os.path.join(root, "raw", "f"))
