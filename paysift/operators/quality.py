@@ -201,12 +201,12 @@ def datetime_offset_consistency(raw: DataFrame, origin: datetime.datetime = DEFA
 def window_start(source_file: Column) -> Column:
     """Start of a file's window: midnight of the yyyy-MM-dd in its name, else NULL."""
     name = F.substring_index(source_file, "/", -1)
-    date = F.regexp_extract(name, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\.txt$", 0)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(name, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\.txt$", i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(name, start, length).cast("int")
 
-    return F.when(date != "", F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0)))
+    midnight = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(name.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.txt$"), midnight)
 
 
 def late_position(dt: Column, start: Column, days: int = WINDOW_DAYS) -> tuple[Column, Column]:
@@ -218,11 +218,13 @@ def late_position(dt: Column, start: Column, days: int = WINDOW_DAYS) -> tuple[C
 
 
 def late_transactions(raw: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Rows whose time lies outside the 30-day window named by their file."""
-    start = window_start(F.col("source_file"))
-    typed = raw.select(
-        "source_file", "line_no", strict_datetime("tx_datetime").alias("tx_datetime"), start.alias("window_start")
-    ).where(F.col("tx_datetime").isNotNull() & F.col("window_start").isNotNull())
+    """Rows whose time lies outside the 30-day window named by their file.
+
+    Times are read inside ``inline``, so that the filters below use the values instead
+    of reading them from the text again, once for every mention.
+    """
+    times = F.struct(strict_datetime("tx_datetime").alias("tx_datetime"), window_start(F.col("source_file")).alias("window_start"))
+    typed = raw.select("source_file", "line_no", F.inline(F.array(times))).where(F.col("tx_datetime").isNotNull() & F.col("window_start").isNotNull())
     position, hours = late_position(F.col("tx_datetime"), F.col("window_start"), days)
     return typed.select(
         "source_file",

@@ -56,6 +56,13 @@ def test_late_rows_and_hours(spark, workdir):
     assert got == {(1, "before", 2), (4, "after", 2)}
 
 
+def test_late_transactions_reads_each_time_once(spark, workdir):
+    late = quality.late_transactions(raw.parse_raw_lines(lines_of(spark, workdir, {"raw/f/2021-03-01.txt": ["1,2021-03-01 00:00:00,1,2,3.5,0,0,0,0"]})))
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{2}:[0-5][0-9]") == 1
+    assert plan.count(".txt$") == 1
+
+
 def test_approx_distinct_within_five_percent(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     exact = {r.source_file: r.distinct_ids for r in profiling.key_uniqueness(spark, tables).collect()}
