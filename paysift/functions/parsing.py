@@ -79,6 +79,16 @@ def strict_datetime(c: Column | str) -> Column:
     return datetime_from_trimmed(trim_controls(c))
 
 
+def read_once(df: DataFrame, *keep: str) -> DataFrame:
+    """The same rows, but filters that follow use the columns as values.
+
+    Spark would otherwise move a filter below the typing and read each text again for it.
+    All columns are then computed, so this is for callers that need them; ``keep`` names
+    those that are not computed, which filters may still reach.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c for c in df.columns if c not in keep]))))
+
+
 def typed_fields(df: DataFrame, keep: list[str], spec: dict[str, tuple[str, str]]) -> DataFrame:
     """Select ``keep`` plus typed fields, trimming each source field once.
 

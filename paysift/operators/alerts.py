@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.parsing import read_once
 from paysift.operators.running import running_totals
 
 DAY = 86400
 CUSTOMER_DAYS = 30
 TERMINAL_DAYS = 7
+#: Histories are summed in stretches of time this many times as long as they look back.
+STRETCH_SPANS = 4
 #: An amount above this multiple of the customer's usual one raises an alert.
 AMOUNT_FACTOR = 3
 #: Fraud scenario of payments with a stolen customer's data.
@@ -23,57 +26,56 @@ STRETCH_FRAUDS = 4
 def first_payments(analysis: DataFrame) -> DataFrame:
     """One row per transaction id of the analysis rows that name an id, customer, amount and second: the first delivered."""
     needed = ["tranaction_id", "customer_id", "tx_amount", "tx_time_seconds"]
-    known = analysis.dropna(subset=needed)
+    columns = ["source_file", "line_no", *needed, "terminal_id", "tx_fraud_scenario"]
+    known = read_once(analysis.select(*columns), "source_file", "line_no").dropna(subset=needed)
     row = F.struct("source_file", "line_no", *needed[1:], "terminal_id", "tx_fraud_scenario", (F.coalesce("tx_fraud_scenario", F.lit(0)) > 0).alias("fraud"))
     return known.groupBy("tranaction_id").agg(F.min(row).alias("first")).select("tranaction_id", "first.*").drop("source_file", "line_no")
 
 
-def _events(kind: str, entity: str, days: int) -> list[Column]:
-    """A payment enters its customer's or terminal's history one second later, leaves it after ``days``, and asks for it now."""
-    amount = F.col("tx_amount").try_cast("decimal(28,10)")
-    amounts = {-1: -amount, 0: F.lit(0).cast("decimal(28,10)"), 1: amount}
+def _recent_totals(payments: DataFrame, entity: str, days: int, totals: dict[str, Column]) -> DataFrame:
+    """Add each named total over the same entity's payments of the ``days`` before a payment's second; NULL if there are none.
 
-    def event(later: int, sign: int) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), F.col(entity).alias("entity"), F.expr(f"try_add(tx_time_seconds, {later}L)").alias("at"),
-            F.when(F.lit(sign == 0), F.col("tranaction_id")).alias("asks"), F.lit(sign).cast("bigint").alias("payments"),
-            (F.col("fraud").cast("bigint") * sign).alias("frauds"), amounts[sign].alias("amount"),
-        )
+    An entity's time is cut into stretches of several times ``days``.  The end of each is
+    also given to the next one, so that a stretch has all that its payments look back on,
+    and a busy terminal is spread over tasks.  A total is the difference of two running
+    sums.  Entities that are unknown have no history, and their payments are dealt out by id.
+    """
+    span = days * DAY
+    stretch = STRETCH_SPANS * span
+    known = F.coalesce(F.col(entity) >= 0, F.lit(False))
+    number = F.expr(f"tx_time_seconds div {stretch}L - if(tx_time_seconds % {stretch}L < 0, 1, 0)")
+    second = F.pmod("tx_time_seconds", F.lit(stretch))
+
+    def place(own: bool, of: Column, at: Column) -> Column:
+        return F.struct(F.lit(own).alias("_own"), of.alias("_stretch"), at.cast("bigint").alias("_at"))
+
+    own = place(True, F.when(known, number).otherwise(F.col("tranaction_id")), F.when(known, second).otherwise(0))
+    both = F.array(own, place(False, number + 1, second - stretch))
+    placed = payments.select("*", F.when(known, F.col(entity)).alias("_entity"), F.inline(F.when(known & (second >= stretch - span), both).otherwise(F.array(own))))
 
-    return [event(0, 0), event(1, 1), event(days * DAY + 1, -1)]
+    order = Window.partitionBy("_entity", "_stretch").orderBy("_at")
+    before, too_old = (order.rangeBetween(Window.unboundedPreceding, -seconds) for seconds in (1, span + 1))
+    found = {name: F.sum(value).over(before) - F.coalesce(F.sum(value).over(too_old), F.lit(0)) for name, value in totals.items()}
+    return placed.withColumns(found).where("_own").drop("_own", "_entity", "_stretch", "_at")
 
 
-def payment_history(payments: DataFrame) -> DataFrame:
-    """Per payment: customer_mean, terminal_payments and terminal_frauds over the days before its second.
+def with_history(payments: DataFrame) -> DataFrame:
+    """Add customer_mean, terminal_payments and terminal_frauds over the days before each payment's second.
 
-    Histories are running sums of payments that enter and leave them, so the work is
-    linear however busy a terminal is.  Unknown customers and terminals have none.
+    Unknown customers and terminals have no history.  Amounts count to ten decimals and up to 10**18.
     """
-    sides = [("customer", "customer_id", CUSTOMER_DAYS), ("terminal", "terminal_id", TERMINAL_DAYS)]
-    events = payments.select(F.inline(F.array(*[e for side in sides for e in _events(*side)]))).where("entity >= 0 and at is not null")
-    events = events.withColumn("day", F.floor(F.col("at") / DAY))
-    found = running_totals(events, ["kind", "entity"], "day", ["at"], ["payments", "frauds", "amount"]).where("asks is not null")
-
-    def of(kind: str, value: Column) -> Column:
-        return F.max(F.when(F.col("kind") == kind, value))
-
-    mean = F.when(F.col("running_payments") > 0, F.col("running_amount").cast("double") / F.col("running_payments"))
-    return found.groupBy(F.col("asks").alias("tranaction_id")).agg(
-        of("customer", mean).alias("customer_mean"),
-        of("terminal", F.col("running_payments")).alias("terminal_payments"),
-        of("terminal", F.col("running_frauds")).alias("terminal_frauds"),
-    )
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    spent = {"_payments": one, "_amount": F.col("tx_amount").try_cast("decimal(28,10)")}
+    mean = F.when(F.col("_payments") > 0, F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)) / F.col("_payments"))
+    known = _recent_totals(payments, "customer_id", CUSTOMER_DAYS, spent).withColumn("customer_mean", mean).drop(*spent)
+    seen = {"terminal_payments": one, "terminal_frauds": F.col("fraud").cast("bigint")}
+    return _recent_totals(known, "terminal_id", TERMINAL_DAYS, seen).withColumns({name: F.coalesce(name, none) for name in seen})
 
 
 def payment_rule_alerts(payments: DataFrame) -> DataFrame:
-    """Each payment with its history, an alert for an unusual amount, one for a terminal with much recent fraud, and the truth.
-
-    Amounts count to ten decimals and up to 10**18.
-    """
-    known = payments.join(payment_history(payments), "tranaction_id", "left")
-    counts = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("terminal_payments", "terminal_frauds")}
-    return known.withColumns(counts).select(
-        "tranaction_id", "customer_mean", *counts,
+    """Each payment with its history, an alert for an unusual amount, one for a terminal with much recent fraud, and the truth."""
+    return with_history(payments).select(
+        "tranaction_id", "customer_mean", "terminal_payments", "terminal_frauds",
         F.coalesce(F.col("tx_amount") > AMOUNT_FACTOR * F.col("customer_mean"), F.lit(False)).alias("amount_alert"),
         ((F.col("terminal_frauds") > 0) & (2 * F.col("terminal_frauds") >= F.col("terminal_payments"))).alias("terminal_alert"),
         "fraud",

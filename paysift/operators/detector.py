@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.alerts import DAY, payment_history
+from paysift.operators.alerts import DAY, with_history
 from paysift.operators.modeling import logistic_pipeline, scores, threshold_report, with_class_weight
 
 SIGNALS = ["log_amount", "log_ratio", "has_history", "terminal_share", "log_terminal_frauds"]
@@ -23,16 +23,15 @@ MAX_FALSE_ALARM_RATE = 0.05
 
 def with_signals(payments: DataFrame) -> DataFrame:
     """Payments with their label and the model's inputs; unknown customers and terminals have no history."""
-    known = payments.join(payment_history(payments), "tranaction_id", "left")
     amount, mean = (F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0)) for c in ("tx_amount", "customer_mean"))
-    frauds = F.coalesce("terminal_frauds", F.lit(0))
-    return known.select(
+    frauds = F.col("terminal_frauds")
+    return with_history(payments).select(
         "tranaction_id", "tx_time_seconds", "tx_amount", F.col("fraud").cast("int").alias("label"),
         F.log1p(amount).alias("log_amount"),
         F.when(mean > 0, F.log1p(amount) - F.log1p(mean)).otherwise(0.0).alias("log_ratio"),
         (mean > 0).cast("double").alias("has_history"),
         # One payment more than there were, so that a single fraud at a quiet terminal says less than many.
-        (frauds / (F.coalesce("terminal_payments", F.lit(0)) + 1)).alias("terminal_share"),
+        (frauds / (F.col("terminal_payments") + 1)).alias("terminal_share"),
         F.log1p(frauds).alias("log_terminal_frauds"),
     )
 

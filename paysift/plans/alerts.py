@@ -15,9 +15,8 @@ from paysift.session import fresh_location
 def payment_rule_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payment with the alerts of two simple rules; how good the rules are is written beside the result."""
     work = fresh_location(spark, "rule-alerts")
-    payments, found = os.path.join(work, "payments"), os.path.join(work, "alerts")
-    alerts.first_payments(analysis_view(spark, tables_dir)).write.parquet(payments)
-    alerts.payment_rule_alerts(spark.read.parquet(payments)).write.parquet(found)
+    found = os.path.join(work, "alerts")
+    alerts.payment_rule_alerts(alerts.first_payments(analysis_view(spark, tables_dir))).write.parquet(found)
     result = spark.read.parquet(found)
     alerts.alert_quality(result).write.parquet(os.path.join(work, "quality"))
     return result

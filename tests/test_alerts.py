@@ -41,6 +41,22 @@ def test_rule_alerts_match_brute_force(spark):
         assert r.fraud == ((scenario or 0) > 0)
 
 
+def test_histories_reach_across_stretches(spark):
+    """Made-up payments over years on either side of second 0, most at one terminal; they are read once and joined with nothing."""
+    draw = random.Random(12)
+    rows = [(i, draw.choice([1, 2, -5]), draw.choice([7, 7, 7, 8, None]), 1.0 * i, draw.randrange(-300, 300) * DAY + draw.choice([0, 1]), i % 3 == 0) for i in range(900)]
+    names = "tranaction_id long, customer_id long, terminal_id long, tx_amount double, tx_time_seconds long, fraud boolean"
+    known = alerts.with_history(spark.createDataFrame(rows, names))
+    found = {r.tranaction_id: r for r in known.collect()}
+    assert len(found) == known.count() == len(rows)
+    for key, customer, terminal, _, t, _ in rows:
+        spent = [r[3] for r in rows if customer >= 0 and r[1] == customer and t - 30 * DAY <= r[4] < t]
+        seen = [r[5] for r in rows if terminal is not None and r[2] == terminal and t - 7 * DAY <= r[4] < t]
+        assert found[key].customer_mean == (sum(spent) / len(spent) if spent else None)
+        assert (found[key].terminal_payments, found[key].terminal_frauds) == (len(seen), sum(seen))
+    assert "Join" not in known._jdf.queryExecution().executedPlan().toString()
+
+
 def windows_of(frauds: list[bool]) -> list[tuple[int, int]]:
     covered, joined = [s for s in range(len(frauds) - 7) if sum(frauds[s : s + 8]) >= 4], []
     for s in covered:
