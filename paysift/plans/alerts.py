@@ -43,9 +43,8 @@ def compromise_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_ageing_report(spark: SparkSession, tables_dir: str, cutoffs: tuple[int, ...] = detector.CUTOFFS) -> DataFrame:
     """What a model trained on the payments before each cutoff still catches, per 30 days of its age."""
     work = fresh_location(spark, "model-ageing")
-    payments, signals, report = (os.path.join(work, name) for name in ("payments", "signals", "report"))
-    alerts.first_payments(analysis_view(spark, tables_dir)).write.parquet(payments)
-    detector.with_signals(spark.read.parquet(payments)).write.parquet(signals)
+    signals, report = (os.path.join(work, name) for name in ("signals", "report"))
+    detector.with_signals(alerts.first_payments(analysis_view(spark, tables_dir))).write.parquet(signals)
     for cutoff in cutoffs:
         detector.ageing(spark.read.parquet(signals), cutoff).write.mode("append").parquet(report)
     return spark.read.parquet(report)
