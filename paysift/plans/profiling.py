@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import dependence, distributions, drift, profiling, quality, raw, sampling
+from paysift.schema import RAW_FIELDS
 from paysift.session import fresh_location
 from paysift.sources.tables import read_lines
 
@@ -204,7 +205,9 @@ def profile_raw_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redundant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of analysis columns, how far one determines the other."""
-    return dependence.redundant_columns(_analysis(spark, tables_dir))
+    place = fresh_location(spark, "analysis-rows")
+    _analysis(spark, tables_dir).select(*RAW_FIELDS).write.parquet(place)
+    return dependence.redundant_columns(spark.read.parquet(place))
 
 
 def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:

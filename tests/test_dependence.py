@@ -1,6 +1,7 @@
 """How columns determine each other, against brute force over made-up rows."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 from paysift.operators.dependence import redundant_columns
@@ -26,3 +27,21 @@ def test_dependence_matches_brute_force(spark):
             assert r.determined_share == determined / len(both) >= r.guess_share == max(Counter(b for _, b in both).values()) / len(both)
         else:
             assert r.determined_share is None and r.guess_share is None
+
+
+def _shuffle_files(spark) -> set[str]:
+    held = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {held.apply(i).getName() for i in range(held.size()) if held.apply(i).getName().startswith("shuffle_")}
+
+
+def test_counting_pairs_leaves_no_shuffle_on_disk(spark):
+    table = spark.range(0, 300, 1, 3).selectExpr("id", "id div 2 as half", "id % 7 as day")
+    before = _shuffle_files(spark)
+    found = {(r.known_column, r.target_column): r.determined for r in redundant_columns(table, table.columns).collect()}
+    assert found["id", "day"] == found["half", "id"] * 2 == 300
+    for _ in range(50):  # files are removed in the background
+        left = _shuffle_files(spark) - before
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left
