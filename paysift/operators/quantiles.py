@@ -18,6 +18,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.parsing import read_once
+
 
 def _rank(p: float, n: Column) -> Column:
     """1-based rank ceil(p * n), at least 1, in exact decimal arithmetic."""
@@ -59,7 +61,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: list[f
     few = counts.join(held, same).repartition("_group")  # one shuffle serves the window and the aggregate
     ranked = few.select("_group", "_n", "_value", F.col("_r._point").alias("_point"), (upto >= F.col("_r._rank")).alias("_reached"))
     points = [F.min(F.when((F.col("_point") == i) & F.col("_reached"), F.col("_value"))).alias(name) for i, name in enumerate(names)]
-    return ranked.groupBy(F.col("_group").alias(group)).agg(F.max("_n").cast("bigint").alias("n"), *points)
+    # A filter on the group, which a join with the points implies, would reach one use of the counts only: both would then be computed.
+    return read_once(ranked.groupBy(F.col("_group").alias(group)).agg(F.max("_n").cast("bigint").alias("n"), *points))
 
 
 def approx_quantiles(

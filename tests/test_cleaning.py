@@ -138,3 +138,11 @@ def test_legacy_trim_keeps_rows_of_allowed_bounds(spark, data_root):
         assert any(
             got == Counter({k: v for k, v in kept.items() if lo <= k[2] <= hi}) for lo in lows for hi in highs
         ), name
+
+
+def test_cleaning_reads_the_lines_twice(spark, workdir):
+    path = write_lines_table(spark, f"{workdir}/lines", {f: [f"{i},2021-03-02 00:00:01,3,4,{i}.5,6,0,0,0" for i in range(40)] for f in ("a", "b")})
+    clean = cleaning.clean_transactions(spark.read.parquet(path))
+    assert len(clean.collect()) == 74
+    ran = clean._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 2  # for the trim bounds and for the rows
