@@ -55,6 +55,23 @@ def test_nothing_to_whiten(spark):
     assert whiten(spark.createDataFrame(same, SCHEMA)).count() == 0
 
 
+def test_number_of_jobs_does_not_grow_with_the_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rng = np.random.default_rng(8)
+    vectors = spark.createDataFrame([(i, [float(c) for c in v], 0) for i, v in enumerate(rng.normal(size=(40, 3)))], SCHEMA)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("whitening-jobs", "whitening over many partitions")
+        assert whiten(vectors, components=2).count() == 80
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("whitening-jobs")) < 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_large_numbers_stay_exact(spark):
     rows = [(0, [1e17, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 0.0], 0)]
     found = {r.vec_id: int(r.deviation) for r in whiten(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), scale=1).collect()}
